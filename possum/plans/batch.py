@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import feeds, marts
+from possum.operators import baskets, feeds, marts
 from possum.sources.tables import read_feeds, read_table
 
 
@@ -80,3 +80,40 @@ def trailing_30d_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_items_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items sold in the trailing 30 days, ranked by revenue and by units."""
     return marts.top_items_30d(fact_lines(spark, data_dir))
+
+
+def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matched vendor lines with payment methods exactly as stored."""
+    return feeds.basket_lines(read_feeds(spark, data_dir), read_table(spark, data_dir, "master_items"))
+
+
+def build_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets rebuilt from vendor, store, timestamp and payment method."""
+    return baskets.build_baskets(basket_lines(spark, data_dir))
+
+
+def eligible_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets with at least two distinct items."""
+    return baskets.eligible_baskets(build_baskets(spark, data_dir))
+
+
+def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Baskets holding each unordered item pair."""
+    return baskets.basket_pair_counts(build_baskets(spark, data_dir))
+
+
+def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total baskets, eligible baskets and distinct pairs, as one row."""
+    b = build_baskets(spark, data_dir)
+    return baskets.basket_summary(b, baskets.basket_pair_counts(b))
+
+
+def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten pairs bought together most often."""
+    return baskets.top_pairs(basket_pair_counts(spark, data_dir))
+
+
+def pair_association_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Support, confidence and lift of every co-purchased pair."""
+    b = build_baskets(spark, data_dir)
+    return baskets.pair_association_metrics(b, baskets.basket_pair_counts(b))
