@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from possum.session import run_dir
 from possum.sources.tables import read_table
+from possum.streaming.job import EventStream
 from possum.streaming import routing
 
 
@@ -91,3 +93,17 @@ def repeated_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 def event_file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and arrival span per received file."""
     return routing.event_file_row_counts(_events(spark, data_dir))
+
+
+def _stream(spark: SparkSession, data_dir: str) -> EventStream:
+    return EventStream(spark, data_dir, run_dir(spark, "event_stream"), glob="pos_events.parquet")
+
+
+def sales_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the Structured Streaming job over the event table; return its accepted sink."""
+    return _stream(spark, data_dir).run().accepted()
+
+
+def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stream, then discard its state and reprocess every file; return the replay's summary."""
+    return _stream(spark, data_dir).run().replay().summary()
