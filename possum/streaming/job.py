@@ -185,3 +185,25 @@ def _glob_match(name: str, pattern: str) -> bool:
     import fnmatch
 
     return fnmatch.fnmatchcase(name, pattern)
+
+
+def export_stream_outputs(stream: "EventStream", out_dir: str) -> dict[str, str]:
+    """Write the stream's summary as one JSON object and its window and late
+    exports as one ordered CSV each; returns their paths."""
+    from possum.sources.exports import export_csv, export_json_summary
+
+    out = out_dir.rstrip("/")
+    return {
+        "summary": export_json_summary(stream.summary(), f"{out}/stream_summary.json"),
+        "windows": export_csv(routing.window_sales_export(stream.windows()), f"{out}/sales_15min_by_location.csv",
+                              ["window_start", "location_id"]),
+        "late": export_csv(routing.late_events_export(stream.late()), f"{out}/late_events.csv", ["event_id"]),
+    }
+
+
+def read_window_export(spark: SparkSession, path: str) -> DataFrame:
+    """Parse a window export back into typed window rows."""
+    text = spark.read.schema("window_start string, location_id bigint, event_count int, gross_sales_usd string") \
+        .option("header", True).csv(path)
+    return text.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "location_id",
+                       "event_count", F.col("gross_sales_usd").cast("decimal(12,2)").alias("gross_sales_usd"))
