@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 # U+2000..U+200A, U+3000, ...). Tabs are not in Zs and are kept on purpose.
 _EDGE_SPACES = r"^\p{Zs}+|\p{Zs}+$"
 
-# A trailing UTC offset: +hh:mm, -hh:mm, +hhmm or Z.
-_OFFSET = r"([+-])(\d{2}):?(\d{2})$"
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -40,18 +37,16 @@ def parse_offset_timestamp(text: Column | str) -> Column:
     ``2026-04-01 23:30:00-05:00`` and ``2026-04-01T23:30:00.000-05:00`` both
     give ``2026-04-02 04:30:00``. Casting to ``timestamp_ntz`` keeps the wall
     clock and drops the offset, which is then subtracted explicitly, so the
-    result does not depend on the session time zone. Text without an offset
-    is taken as UTC.
+    result does not depend on the session time zone. The offset is read by
+    position (a trailing ``+hh:mm`` or ``-hh:mm``), which avoids a regular
+    expression per row; text without such a suffix is taken as UTC.
     """
     s = _col(text)
     local = s.cast("timestamp_ntz")
-    sign = F.regexp_extract(s, _OFFSET, 1)
-    hours = F.regexp_extract(s, _OFFSET, 2)
-    minutes = F.regexp_extract(s, _OFFSET, 3)
-    offset_minutes = F.when(sign == "", F.lit(0)).otherwise(
-        (hours.cast("int") * 60 + minutes.cast("int"))
-        * F.when(sign == "-", F.lit(-1)).otherwise(F.lit(1))
-    )
+    sign = F.substring(s, -6, 1)
+    has_offset = sign.isin("+", "-") & (F.substring(s, -3, 1) == ":")
+    minutes = F.substring(s, -5, 2).cast("int") * 60 + F.substring(s, -2, 2).cast("int")
+    offset_minutes = F.when(has_offset, F.when(sign == "-", -minutes).otherwise(minutes)).otherwise(F.lit(0))
     return F.timestamp_add("MINUTE", -offset_minutes, local)
 
 

@@ -5,17 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Dimension tables (catalog, store list, per-file watermarks) are broadcast
-# only while they stay below this many rows; above it they take a shuffle
-# join, which AQE may still turn into a broadcast at run time.
-MAX_BROADCAST_ROWS = 2_000_000
+from possum.sources import fs
 
+# A side is broadcast only while the files it scans total at most this many
+# bytes. Dimension tables (catalog, store list) are far below it and do not
+# grow with sales; anything above it takes a shuffle join.
+MAX_BROADCAST_FILE_BYTES = 16 * 1024 * 1024
 
-def sized_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it has at most ``max_rows`` rows.
 
-    The check counts at most ``max_rows + 1`` rows, so it is cheap on a small
-    side and stops early on a large one.
+def sized_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_FILE_BYTES) -> DataFrame:
+    """Hint ``df`` for broadcast if the files it reads total at most ``max_bytes``.
+
+    The bound comes from file metadata (no Spark job), and summing stops as
+    soon as it is exceeded. A side whose input files are unknown (built in
+    memory or derived from a large table) gets no hint: Spark's planner and
+    adaptive execution then decide from measured sizes at run time.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    files = df.inputFiles()
+    if not files or not fs.total_size_at_most(df.sparkSession, files, max_bytes):
+        return df
+    return F.broadcast(df)
