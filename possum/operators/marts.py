@@ -26,9 +26,12 @@ def daily_menu_sales(fact: DataFrame, locations: DataFrame, catalog: DataFrame)
     """Per (sales_date, location_id, master_item_id): lines, orders, units and sales.
 
     Groups of stores missing from ``locations`` (or items missing from the
-    catalog) are dropped by the inner joins after aggregation. The vendor
-    count uses ``size(collect_set)`` over at most three vendors, so the plan
-    has a single distinct aggregate and no row-multiplying ``Expand``.
+    catalog) are dropped by the inner joins after aggregation. The two exact
+    distinct counts share one ``Expand``; its vendor half shrinks to at most
+    three rows per group in the partial aggregate before any shuffle, and all
+    buffers are fixed-width, so the aggregate stays hash-based (an object
+    buffer such as ``collect_set`` would fall back to sort-based aggregation
+    once a task holds many groups).
     """
     daily = (
         fact.groupBy(sales_date("transaction_ts").alias("sales_date"), "location_id", "master_item_id")
@@ -37,7 +40,7 @@ def daily_menu_sales(fact: DataFrame, locations: DataFrame, catalog: DataFrame)
             F.countDistinct("transaction_ts").alias("approx_orders"),
             F.sum("quantity").cast("bigint").alias("units_sold"),
             F.sum("amount").cast("decimal(12,2)").alias("gross_sales"),
-            F.size(F.collect_set("source_pos")).cast("bigint").alias("source_system_count"),
+            F.countDistinct("source_pos").alias("source_system_count"),
         )
     )
     stores = sized_broadcast(locations.select("location_id", "location_name", "metro"))

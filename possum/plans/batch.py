@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from possum.operators import baskets, feeds, marts
+from possum.session import checkpointed
 from possum.sources.tables import read_feeds, read_table
 
 
@@ -102,10 +103,14 @@ def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_pair_counts(build_baskets(spark, data_dir))
 
 
+def _item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct basket item sets with their basket counts, materialized once."""
+    return checkpointed(baskets.item_set_counts(build_baskets(spark, data_dir)))
+
+
 def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total baskets, eligible baskets and distinct pairs, as one row."""
-    b = build_baskets(spark, data_dir)
-    return baskets.basket_summary(b, baskets.basket_pair_counts(b))
+    return baskets.summary_from_sets(_item_sets(spark, data_dir))
 
 
 def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,5 +120,4 @@ def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_association_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, confidence and lift of every co-purchased pair."""
-    b = build_baskets(spark, data_dir)
-    return baskets.pair_association_metrics(b, baskets.basket_pair_counts(b))
+    return baskets.association_metrics_from_sets(_item_sets(spark, data_dir))

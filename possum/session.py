@@ -50,3 +50,17 @@ def new_run_id() -> str:
 def run_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/possum/{job}/{run_id or new_run_id()}"
+
+
+def checkpointed(df):
+    """Materialize ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used for small intermediates that several branches of one result read,
+    so the work before them runs once. The checkpoint is reliable (written to
+    ``spark.checkpoint.dir``), so losing an executor afterwards does not
+    recompute the upstream work.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint(eager=True)
