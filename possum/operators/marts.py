@@ -204,7 +204,32 @@ FROM t
 """
 
 __all__ = [
-    "approx_orders_by_location_day", "daily_menu_sales", "daily_sales_by_location",
+    "approx_orders_by_location_day", "daily_menu_sales", "daily_sales_by_location", "hourly_sales_by_location",
     "item_totals", "rank_items", "top_items_30d", "trailing_lines", "trailing_lines_between",
     "window_bounds",
 ]
+
+
+def hourly_sales_by_location(fact: DataFrame) -> DataFrame:
+    """Per store, UTC day and hour of day: lines, distinct order timestamps,
+    units and revenue, for daypart staffing and prep planning."""
+    return (
+        fact.groupBy(
+            "location_id", sales_date("transaction_ts").alias("sales_date"),
+            F.hour("transaction_ts").alias("sales_hour"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("line_items"),
+            F.countDistinct("transaction_ts").alias("approx_orders"),
+            F.sum("quantity").cast("bigint").alias("units_sold"),
+            F.sum("amount").cast("decimal(12,2)").alias("revenue"),
+        )
+    )
+
+
+HOURLY_SALES_BY_LOCATION_SQL = FACT_WITH + """
+SELECT location_id, CAST(transaction_ts AS DATE) AS sales_date, CAST(hour(transaction_ts) AS INTEGER) AS sales_hour,
+       COUNT(*) AS line_items, COUNT(DISTINCT transaction_ts) AS approx_orders,
+       CAST(SUM(quantity) AS BIGINT) AS units_sold, CAST(SUM(amount) AS DECIMAL(12,2)) AS revenue
+FROM fact GROUP BY 1, 2, 3
+"""

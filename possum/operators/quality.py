@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.functions import clean_payment_method
@@ -128,3 +128,50 @@ WITH l AS (
 SELECT source_pos, location_id, COUNT(*) AS lines, CAST(SUM(amount) AS DECIMAL(18,2)) AS amount
 FROM l WHERE location_id NOT IN (SELECT location_id FROM locations) GROUP BY 1, 2
 """
+
+
+def vendor_switch_locations(feeds: Mapping[str, DataFrame], locations: DataFrame) -> DataFrame:
+    """Stores that appear in more than one vendor's feed, one row per store and vendor.
+
+    A store that moved between POS systems shows up in both feeds; first and
+    last sale dates per vendor show when it switched, and the store list's
+    current vendor shows where it ended. Lines are grouped per (store,
+    vendor) first, so the window over a store's vendors sees at most one row
+    per vendor.
+    """
+    parts = [
+        df.select(F.col("location_id").cast("bigint").alias("location_id"), F.lit(v).alias("source_pos"),
+                  VENDOR_SPECS[v].transaction_ts().cast("date").alias("sales_date"))
+        for v, df in feeds.items()
+    ]
+    per_vendor = union_feeds(*parts).groupBy("location_id", "source_pos").agg(
+        F.min("sales_date").alias("first_sales_date"),
+        F.max("sales_date").alias("last_sales_date"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+    vendors = F.count(F.lit(1)).over(Window.partitionBy("location_id"))
+    multi = per_vendor.withColumn("vendor_count", vendors).where(F.col("vendor_count") > 1)
+    current = sized_broadcast(locations.select("location_id", F.col("pos_system").alias("current_pos_system")))
+    return multi.join(current, "location_id", "left").select(
+        "location_id", "source_pos", "first_sales_date", "last_sales_date", "lines", "current_pos_system"
+    )
+
+
+VENDOR_SWITCH_LOCATIONS_SQL = """
+WITH l AS (
+  SELECT CAST(location_id AS BIGINT) AS location_id, 'clover' AS source_pos, txn_date AS sales_date
+  FROM clover_transactions
+  UNION ALL SELECT location_id, 'square', CAST(transaction_at AS DATE) FROM square_transactions
+  UNION ALL SELECT location_id, 'toast', CAST(timezone('UTC', CAST(transaction_ts AS TIMESTAMPTZ)) AS DATE)
+  FROM toast_transactions
+),
+v AS (
+  SELECT location_id, source_pos, MIN(sales_date) AS first_sales_date, MAX(sales_date) AS last_sales_date,
+         COUNT(*) AS lines
+  FROM l GROUP BY 1, 2
+)
+SELECT v.location_id, v.source_pos, v.first_sales_date, v.last_sales_date, v.lines,
+       loc.pos_system AS current_pos_system
+FROM v LEFT JOIN locations loc ON v.location_id = loc.location_id
+WHERE v.location_id IN (SELECT location_id FROM v GROUP BY 1 HAVING COUNT(*) > 1)
+"""

@@ -63,6 +63,11 @@ def daily_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.daily_sales_by_location(fact_lines(spark, data_dir))
 
 
+def hourly_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, UTC day and hour: lines, orders, units and revenue."""
+    return marts.hourly_sales_by_location(fact_lines(spark, data_dir))
+
+
 def approx_orders_by_location_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct order timestamps per store and UTC day."""
     return marts.approx_orders_by_location_day(fact_lines(spark, data_dir))

@@ -34,6 +34,11 @@ def orphan_location_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_location_lines(read_feeds(spark, data_dir), read_table(spark, data_dir, "locations"))
 
 
+def vendor_switch_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stores seen in more than one vendor's feed, with dates per vendor."""
+    return quality.vendor_switch_locations(read_feeds(spark, data_dir), read_table(spark, data_dir, "locations"))
+
+
 def render_clover_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines in the clover export layout."""
     return layouts.render_clover_layout(fact_lines(spark, data_dir), read_table(spark, data_dir, "master_items"))

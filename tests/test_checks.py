@@ -17,6 +17,7 @@ CASES = [
     (checks.staged_duplicate_ids, quality.STAGED_DUPLICATE_IDS_SQL),
     (checks.unexpected_payment_methods, quality.UNEXPECTED_PAYMENT_METHODS_SQL),
     (checks.orphan_location_lines, quality.ORPHAN_LOCATION_LINES_SQL),
+    (checks.vendor_switch_locations, quality.VENDOR_SWITCH_LOCATIONS_SQL),
     (checks.render_clover_layout, layouts.RENDER_CLOVER_LAYOUT_SQL),
     (checks.render_toast_layout, layouts.RENDER_TOAST_LAYOUT_SQL),
     (checks.latest_run_health, runlog.LATEST_RUN_HEALTH_SQL),

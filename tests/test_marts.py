@@ -20,6 +20,7 @@ CASES = [
     (batch.trailing_window_bounds, marts.TRAILING_WINDOW_BOUNDS_SQL),
     (batch.trailing_30d_lines, marts.TRAILING_30D_LINES_SQL),
     (batch.top_items_30d, marts.TOP_ITEMS_30D_SQL),
+    (batch.hourly_sales_by_location, marts.HOURLY_SALES_BY_LOCATION_SQL),
 ]
 
 
