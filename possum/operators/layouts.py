@@ -31,6 +31,15 @@ def render_clover_layout(fact: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def render_square_layout(fact: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Dollars, square item names and the naive UTC timestamp, fractions kept."""
+    return _with_alias(fact, catalog, "square_name").select(
+        "transaction_id", "location_id", "item_name", "amount", "quantity",
+        F.coalesce(F.col("payment_method"), F.lit("")).alias("payment_method"),
+        F.col("transaction_ts").alias("transaction_at"),
+    )
+
+
 def render_toast_layout(fact: DataFrame, catalog: DataFrame) -> DataFrame:
     """Dollars, toast item names, UTC time as text with a ``+00:00`` offset."""
     return _with_alias(fact, catalog, "toast_name").select(
@@ -48,6 +57,12 @@ SELECT f.transaction_id, f.location_id, m.clover_name AS item_name,
 FROM fact f JOIN master_items m ON f.master_item_id = m.master_item_id
 """
 
+RENDER_SQUARE_LAYOUT_SQL = FACT_WITH + """
+SELECT f.transaction_id, f.location_id, m.square_name AS item_name, f.amount, f.quantity,
+       COALESCE(f.payment_method, '') AS payment_method, f.transaction_ts AS transaction_at
+FROM fact f JOIN master_items m ON f.master_item_id = m.master_item_id
+"""
+
 RENDER_TOAST_LAYOUT_SQL = FACT_WITH + """
 SELECT f.transaction_id, f.location_id, m.toast_name AS item_name, f.amount, f.quantity,
        COALESCE(f.payment_method, '') AS payment_method,

@@ -44,6 +44,11 @@ def render_clover_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.render_clover_layout(fact_lines(spark, data_dir), read_table(spark, data_dir, "master_items"))
 
 
+def render_square_layout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines in the square export layout."""
+    return layouts.render_square_layout(fact_lines(spark, data_dir), read_table(spark, data_dir, "master_items"))
+
+
 def render_toast_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact lines in the toast export layout."""
     return layouts.render_toast_layout(fact_lines(spark, data_dir), read_table(spark, data_dir, "master_items"))

@@ -93,3 +93,14 @@ def stamp_loaded_at(df: DataFrame, at=None) -> DataFrame:
     """Add the load time to every row (a fixed value when given, for tests)."""
     value = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
     return df.withColumn("loaded_at", value)
+
+
+def read_count_manifest(spark: SparkSession, path: str, section: str = "tables") -> DataFrame:
+    """Expected counts from a JSON manifest such as ``{"tables": {"fact_sales": 10}}``.
+
+    Returns one row per entry of ``section``: (table_name, expected_rows).
+    """
+    require_inputs(spark, [path])
+    schema = f"`{section}` map<string, bigint>"
+    doc = spark.read.schema(schema).option("multiLine", True).json(path)
+    return doc.select(F.explode(section).alias("table_name", "expected_rows"))

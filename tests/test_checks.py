@@ -20,6 +20,7 @@ CASES = [
     (checks.vendor_switch_locations, quality.VENDOR_SWITCH_LOCATIONS_SQL),
     (checks.render_clover_layout, layouts.RENDER_CLOVER_LAYOUT_SQL),
     (checks.render_toast_layout, layouts.RENDER_TOAST_LAYOUT_SQL),
+    (checks.render_square_layout, layouts.RENDER_SQUARE_LAYOUT_SQL),
     (checks.latest_run_health, runlog.LATEST_RUN_HEALTH_SQL),
     (checks.run_log_null_counts, runlog.RUN_LOG_NULL_COUNTS_SQL),
     (checks.orphan_step_runs, runlog.ORPHAN_STEP_RUNS_SQL),
@@ -56,14 +57,17 @@ def test_empty_run_log_fails(spark):
         runlog.latest_run_health(runs, steps).collect()
 
 
-@pytest.mark.parametrize("vendor", ["clover", "toast"])
+@pytest.mark.parametrize("vendor", ["clover", "square", "toast"])
 def test_rendered_layout_normalizes_back_to_fact(spark, sf_small, vendor):
     catalog = read_table(spark, sf_small, "master_items")
     fact = fact_lines(spark, sf_small)
-    render = layouts.render_clover_layout if vendor == "clover" else layouts.render_toast_layout
+    render = {"clover": layouts.render_clover_layout, "square": layouts.render_square_layout,
+              "toast": layouts.render_toast_layout}[vendor]
     back = feeds.normalize_feed(render(fact, catalog), catalog, vendor).drop("source_item_name", "source_pos")
-    expected = fact.drop("source_pos").withColumn(
-        "transaction_ts", F.date_trunc("second", "transaction_ts").cast("timestamp_ntz"))
+    expected = fact.drop("source_pos")
+    if vendor != "square":
+        expected = expected.withColumn(
+            "transaction_ts", F.date_trunc("second", "transaction_ts").cast("timestamp_ntz"))
     cols = expected.columns
     assert back.select(cols).exceptAll(expected).count() == 0
     assert expected.exceptAll(back.select(cols)).count() == 0

@@ -78,3 +78,38 @@ def test_build_counts_and_latest_run(spark, sf_small):
     assert got["latest_run_failed_steps"] == ("0", "1", False)
     empty = contracts.latest_run_checks(_runs(spark, []), _steps(spark, [])).collect()
     assert [(r.check_name, r.actual, r.passed) for r in empty] == [("latest_run", None, False)]
+
+
+def test_generic_checks(spark, scratch):
+    import os
+
+    df = spark.createDataFrame([("a", "card"), ("b", "Card"), ("c", None)], "id string, pay string")
+    assert [r.id for r in contracts.check_accepted_values(df, "pay", ["card", "cash"]).collect()] == ["b"]
+    parent = spark.createDataFrame([("a",), ("a",)], "id string")
+    assert sorted(r.id for r in contracts.missing_references(df, parent, ["id"]).collect()) == ["b", "c"]
+    diff = contracts.compare_rows(df.limit(2), df)
+    assert [(r.side, r.id) for r in diff.collect()] == [("missing", "c")]
+    paths = []
+    for name, body in [("one.csv", "h\n1\n2\n"), ("empty.csv", ""), ("header.csv", "h\n")]:
+        path = os.path.join(scratch, name)
+        with open(path, "w") as f:
+            f.write(body)
+        paths.append(path)
+    counts = {r.file_name: r.rows for r in contracts.file_row_counts(spark, paths).collect()}
+    assert counts == {"one.csv": 2, "empty.csv": 0, "header.csv": 0}
+    manifest = spark.createDataFrame([("one.csv", 2), ("header.csv", 1)], "file_name string, expected_rows bigint")
+    got = {r.check_name: r.passed for r in contracts.check_file_row_counts(spark, paths, manifest).collect()}
+    assert got == {"one.csv": True, "header.csv": False}
+
+
+def test_count_manifest_is_read(spark, scratch):
+    import json
+    import os
+
+    from possum.sources.tables import read_count_manifest
+
+    path = os.path.join(scratch, "expected_counts.json")
+    with open(path, "w") as f:
+        json.dump({"tables": {"fact_sales": 10, "daily_menu_sales": 4}, "run": {"steps": 9}}, f, indent=2)
+    got = {r.table_name: r.expected_rows for r in read_count_manifest(spark, path).collect()}
+    assert got == {"fact_sales": 10, "daily_menu_sales": 4}
