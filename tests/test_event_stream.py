@@ -116,3 +116,15 @@ def test_stream_equals_batch_form_on_table(spark, sf_small, scratch):
     assert stream.late().exceptAll(batch_late).count() == 0
     assert batch_late.exceptAll(stream.late()).count() == 0
     assert stream.summary().collect() == events.stream_summary(spark, sf_small).collect()
+
+
+def test_edited_processed_file_changes_nothing(spark, scratch):
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    write_files(src, [1, 2, 3, 4])
+    _stream(spark, src, out).run()
+    with open(os.path.join(src, "events_batch_01.csv"), "a") as f:
+        f.write("EVT-9999,clover,1,I99,1,99.00,2026-04-01 13:00:00,2026-04-01 13:01:00\n")
+    os.utime(os.path.join(src, "events_batch_01.csv"), (2_000_000_000, 2_000_000_000))
+    again = _stream(spark, src, out).run()
+    _check_outputs(again)
