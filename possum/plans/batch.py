@@ -108,14 +108,14 @@ def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_pair_counts(build_baskets(spark, data_dir))
 
 
-def _item_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct basket item sets with their basket counts, materialized once."""
-    return checkpointed(baskets.item_set_counts(build_baskets(spark, data_dir)))
+def _basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each basket's item array, materialized once for results that read it several times."""
+    return checkpointed(build_baskets(spark, data_dir).select("items"))
 
 
 def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total baskets, eligible baskets and distinct pairs, as one row."""
-    return baskets.summary_from_sets(_item_sets(spark, data_dir))
+    return baskets.basket_summary(_basket_items(spark, data_dir))
 
 
 def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,4 +125,4 @@ def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_association_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, confidence and lift of every co-purchased pair."""
-    return baskets.association_metrics_from_sets(_item_sets(spark, data_dir))
+    return baskets.pair_association_metrics(_basket_items(spark, data_dir))

@@ -63,8 +63,7 @@ def test_repeated_items_and_untrimmed_payment_split_baskets(spark):
     assert [(r.item_a, r.item_b, r.basket_count) for r in pairs.collect()] == [("A", "B", 1)]
     s = baskets.basket_summary(b, pairs).collect()[0]
     assert (s.total_baskets, s.eligible_baskets, s.distinct_item_pairs) == (4, 1, 1)
-    from_sets = baskets.summary_from_sets(baskets.item_set_counts(b)).collect()[0]
-    assert from_sets == s
+    assert baskets.basket_summary(b.select("items")).collect()[0] == s
 
 
 def test_top_pairs_ties_break_on_item_ids(spark):
