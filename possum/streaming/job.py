@@ -39,13 +39,14 @@ class EventStream:
 
     def __init__(self, spark: SparkSession, source_dir: str, root: str, *, file_format: str = "parquet",
                  glob: str | None = None, lateness_minutes: int = routing.LATENESS_MINUTES,
-                 generation: str | None = None):
+                 generation: str | None = None, max_files_per_trigger: int | None = None):
         self.spark = spark
         self.source_dir = source_dir.rstrip("/")
         self.root = root.rstrip("/")
         self.file_format = file_format
         self.glob = glob
         self.lateness = lateness_minutes
+        self.max_files_per_trigger = max_files_per_trigger
         self.generation = generation or self._latest_generation() or new_run_id()
 
     # -- layout -------------------------------------------------------------
@@ -115,6 +116,10 @@ class EventStream:
         reader = self.spark.readStream
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
+        if self.max_files_per_trigger:
+            # The file source orders files by modification time; with several
+            # micro-batches the files must be written in name order.
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
         if self.file_format == "csv":
             no_file = ",".join(f"{f.name} {f.dataType.simpleString()}" for f in POS_EVENTS.fields
                                if f.name != "source_file")
@@ -177,7 +182,8 @@ class EventStream:
     def replay(self) -> "EventStream":
         """Discard state and outputs by starting a new generation, and process every file again."""
         fresh = EventStream(self.spark, self.source_dir, self.root, file_format=self.file_format,
-                            glob=self.glob, lateness_minutes=self.lateness, generation=new_run_id())
+                            glob=self.glob, lateness_minutes=self.lateness, generation=new_run_id(),
+                            max_files_per_trigger=self.max_files_per_trigger)
         return fresh.run()
 
 

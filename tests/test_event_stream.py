@@ -128,3 +128,35 @@ def test_edited_processed_file_changes_nothing(spark, scratch):
     os.utime(os.path.join(src, "events_batch_01.csv"), (2_000_000_000, 2_000_000_000))
     again = _stream(spark, src, out).run()
     _check_outputs(again)
+
+
+def test_many_micro_batches_over_real_events_equal_batch_form(spark, sf_small, scratch):
+    """The event table laid out as one CSV file per source file, processed a
+    few files per micro-batch, so the high-water mark and both de-duplication
+    histories cross many batches."""
+    import pandas as pd
+
+    from possum.plans import events as batch_events
+
+    src = os.path.join(scratch, "landing")
+    os.makedirs(src)
+    table = pd.read_parquet(os.path.join(sf_small, "pos_events.parquet"))
+    for i, (name, rows) in enumerate(sorted(table.groupby("source_file"), key=lambda kv: kv[0])):
+        path = os.path.join(src, name)
+        out = rows.drop(columns=["source_file"]).copy()
+        for c in ("event_ts", "arrival_ts"):
+            out[c] = out[c].dt.strftime("%Y-%m-%d %H:%M:%S")
+        out.to_csv(path, index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    stream = EventStream(spark, src, os.path.join(scratch, "state"), file_format="csv",
+                         glob="events_batch_*.csv", max_files_per_trigger=40).run()
+    assert len(stream._committed_batches()) > 5
+    pairs = [
+        (stream.accepted(), batch_events.accepted_sales_events(spark, sf_small)),
+        (stream.late(), batch_events.late_sales_events(spark, sf_small)),
+        (stream.watermarks(), batch_events.file_watermarks(spark, sf_small)),
+        (stream.ledger().drop("processed_at"), batch_events.processed_files_ledger(spark, sf_small).drop("processed_at")),
+    ]
+    for got, want in pairs:
+        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert stream.summary().collect() == batch_events.stream_summary(spark, sf_small).collect()
