@@ -10,7 +10,8 @@ high-water mark of earlier batches:
   path);
 * rows are routed by their file's watermark; the first accepted and the
   first late row per event id go to two sinks, each de-duplicated against
-  its own history (an anti-join on the key column only);
+  its own history (an anti-join on the key column only; for a batch of
+  bounded size its ids are broadcast into the history scan first);
 * one ledger row per file is appended last, with its counts and watermark.
 
 Every sink is written to a ``batch_id=N`` folder with overwrite, so a batch
@@ -33,6 +34,10 @@ from possum.streaming import routing
 
 SINKS = ("accepted", "late", "ledger")
 
+# A micro-batch of at most this many rows has its event ids broadcast to the
+# scan of the sink history during de-duplication.
+MAX_BROADCAST_IDS = 5_000_000
+
 
 class EventStream:
     """One generation of the stream's state and sinks below ``root``."""
@@ -140,6 +145,7 @@ class EventStream:
             prior_high = done.agg(F.max("max_event_ts")).scalar()
         rows = rows.persist()
         try:
+            small_batch = rows.count() <= MAX_BROADCAST_IDS
             marks = routing.file_watermarks(rows, self.lateness, prior_high).persist()
             routed = routing.route_events(rows, marks)
             accepted = routing.accepted_events(routed)
@@ -147,7 +153,14 @@ class EventStream:
             for name, df in (("accepted", accepted), ("late", late)):
                 history = self._read_sink(name, before=batch_id)
                 if history is not None:
-                    df = df.join(history.select("event_id"), "event_id", "left_anti")
+                    seen = history.select("event_id")
+                    if small_batch:
+                        # The batch's ids (counted above) are broadcast to the
+                        # history scan, so only matching ids leave each task
+                        # and the history is never shuffled.
+                        ids = F.broadcast(df.select("event_id"))
+                        seen = seen.join(ids, "event_id", "left_semi")
+                    df = df.join(seen, "event_id", "left_anti")
                 df.write.mode("overwrite").parquet(f"{self._sink(name)}/batch_id={batch_id}")
             ledger = routing.file_ledger(routed).join(marks, "file_name", "inner").select(
                 "file_name", "processed_at", "accepted_events", "late_events",
