@@ -107,3 +107,8 @@ def sales_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream, then discard its state and reprocess every file; return the replay's summary."""
     return _stream(spark, data_dir).run().replay().summary()
+
+
+def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: late share and arrival delay quantiles of the received events."""
+    return routing.arrival_delay_profile(_routed(spark, data_dir)[1])

@@ -269,3 +269,26 @@ EVENT_FILE_ROW_COUNTS_SQL = """
 SELECT source_file AS file_name, COUNT(*) AS rows, MIN(arrival_ts) AS first_arrival_ts, MAX(arrival_ts) AS last_arrival_ts
 FROM pos_events GROUP BY 1
 """
+
+
+def arrival_delay_profile(routed: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per store: rows received, rows routed late, and arrival delay quantiles.
+
+    The delay is ``arrival_ts - event_ts`` in seconds (negative when a
+    terminal clock runs ahead). Quantiles are approximate (bounded memory per
+    store at any volume, relative rank error about ``1/accuracy``); the counts
+    are exact. This is the evidence for choosing the lateness allowance.
+    """
+    delay = F.timestamp_diff("SECOND", F.col("event_ts"), F.col("arrival_ts"))
+    q = F.percentile_approx(delay, [0.5, 0.9, 0.99], accuracy)
+    return routed.groupBy("location_id").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("routed") == "late").alias("late_rows"),
+        q.alias("q"),
+        F.max(delay).alias("max_delay_seconds"),
+    ).select(
+        "location_id", "rows", "late_rows",
+        (F.col("late_rows") / F.col("rows")).alias("late_share"),
+        F.col("q")[0].alias("p50_delay_seconds"), F.col("q")[1].alias("p90_delay_seconds"),
+        F.col("q")[2].alias("p99_delay_seconds"), "max_delay_seconds",
+    )

@@ -113,3 +113,15 @@ def test_count_manifest_is_read(spark, scratch):
         json.dump({"tables": {"fact_sales": 10, "daily_menu_sales": 4}, "run": {"steps": 9}}, f, indent=2)
     got = {r.table_name: r.expected_rows for r in read_count_manifest(spark, path).collect()}
     assert got == {"fact_sales": 10, "daily_menu_sales": 4}
+
+
+def test_key_checks_count_null_groups_as_asked(spark):
+    df = spark.createDataFrame([("a", 1), ("a", 2), (None, 3), (None, 4), ("b", 5)], "k string, v int")
+    assert contracts.repeated_key_groups(df, ["k"]).collect()[0]["groups"] == 2
+    assert contracts.repeated_key_groups(df, ["k"], drop_null=True).collect()[0]["groups"] == 1
+    assert sorted((r.k, r.row_count) for r in contracts.duplicate_keys(df, ["k"]).collect()
+                  if r.k is not None) == [("a", 2)]
+    g = contracts.grain_counts(df, ["k"]).collect()[0]
+    assert (g.rows, g.groups) == (5, 3)
+    p = contracts.key_profile(df, ["k"], ["k", "v"], any_null_columns=["k"]).collect()[0]
+    assert (p.rows, p.groups, p.repeated, p.repeated_non_null, p.k, p.v, p.any_null) == (5, 3, 2, 1, 2, 0, 2)

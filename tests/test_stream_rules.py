@@ -94,3 +94,19 @@ def test_window_edges(spark):
         "CASE WHEN event_id = 'A' THEN INTERVAL 59 SECOND ELSE INTERVAL 0 SECOND END"))
     w = {r.window_start: r.event_count for r in routing.sales_by_window(ev).collect()}
     assert w == {BASE: 1, BASE + dt.timedelta(minutes=15): 1}
+
+
+def test_arrival_delay_profile_counts_are_exact(spark, sf_small):
+    import duckdb
+
+    got = {r.location_id: (r.rows, r.late_rows, r.max_delay_seconds)
+           for r in events.arrival_delay_profile(spark, sf_small).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW pos_events AS SELECT * FROM read_parquet('{sf_small}/pos_events.parquet')")
+    sql = routing.ROUTED_EVENTS_SQL.replace("SELECT * FROM routed", """
+SELECT location_id, COUNT(*), COUNT(*) FILTER (WHERE routed = 'late'),
+       MAX(date_diff('second', event_ts, arrival_ts)) FROM routed GROUP BY 1""")
+    want = {r[0]: (r[1], r[2], r[3]) for r in con.execute(sql).fetchall()}
+    assert got == want
+    row = events.arrival_delay_profile(spark, sf_small).orderBy("location_id").first()
+    assert row.p50_delay_seconds <= row.p90_delay_seconds <= row.p99_delay_seconds <= row.max_delay_seconds
