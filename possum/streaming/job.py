@@ -172,7 +172,9 @@ class EventStream:
             rows.unpersist()
 
     def run(self) -> "EventStream":
-        """Process every file not yet processed, then stop."""
+        """Process every file not yet processed, then stop. No event files at all is an error."""
+        if not self._source_files():
+            raise FileNotFoundError(f"no event files in {self.source_dir}" + (f" matching {self.glob}" if self.glob else ""))
         query = (
             self._source().writeStream.foreachBatch(self.process_batch)
             .option("checkpointLocation", f"{self.base}/checkpoint")
@@ -184,9 +186,12 @@ class EventStream:
             self._fail_on_empty_files()
         return self
 
+    def _source_files(self) -> list[str]:
+        return [n for n in fs.list_names(self.spark, self.source_dir)
+                if not n.startswith((".", "_")) and (not self.glob or _glob_match(n, self.glob))]
+
     def _fail_on_empty_files(self) -> None:
-        names = [n for n in fs.list_names(self.spark, self.source_dir)
-                 if not n.startswith((".", "_")) and (not self.glob or _glob_match(n, self.glob))]
+        names = self._source_files()
         seen = {r.file_name for r in self.ledger().select("file_name").distinct().collect()}
         empty = sorted(set(names) - seen)
         if empty:

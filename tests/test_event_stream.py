@@ -160,3 +160,10 @@ def test_many_micro_batches_over_real_events_equal_batch_form(spark, sf_small, s
     for got, want in pairs:
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert stream.summary().collect() == batch_events.stream_summary(spark, sf_small).collect()
+
+
+def test_no_event_files_is_an_error(spark, scratch):
+    src = os.path.join(scratch, "in")
+    os.makedirs(src)
+    with pytest.raises(FileNotFoundError, match="no event files"):
+        _stream(spark, src, os.path.join(scratch, "out")).run()
