@@ -110,3 +110,20 @@ SELECT location_id, COUNT(*), COUNT(*) FILTER (WHERE routed = 'late'),
     assert got == want
     row = events.arrival_delay_profile(spark, sf_small).orderBy("location_id").first()
     assert row.p50_delay_seconds <= row.p90_delay_seconds <= row.p99_delay_seconds <= row.max_delay_seconds
+
+
+def test_running_high_is_the_same_for_any_split(spark):
+    import random
+
+    rng = random.Random(7)
+    rows = [(f"E{i}", BASE + dt.timedelta(minutes=rng.randint(0, 500)), f"f{rng.randint(0, 60):03d}")
+            for i in range(400)]
+    df = spark.createDataFrame(rows, "event_id string, event_ts timestamp_ntz, source_file string")
+    want, high = {}, None
+    for name in sorted({r[2] for r in rows}):
+        top = max(r[1] for r in rows if r[2] == name)
+        high = top if high is None else max(high, top)
+        want[name] = high
+    for parts in (1, 3, 16, 100):
+        got = {r.file_name: r.max_event_ts for r in routing.file_watermarks(df, partitions=parts).collect()}
+        assert got == want, parts
