@@ -203,11 +203,6 @@ SELECT master_item_id, units_sold, revenue,
 FROM t
 """
 
-__all__ = [
-    "approx_orders_by_location_day", "daily_menu_sales", "daily_sales_by_location", "hourly_sales_by_location",
-    "item_totals", "rank_items", "top_items_30d", "trailing_lines", "trailing_lines_between",
-    "window_bounds",
-]
 
 
 def hourly_sales_by_location(fact: DataFrame) -> DataFrame:
@@ -233,3 +228,10 @@ SELECT location_id, CAST(transaction_ts AS DATE) AS sales_date, CAST(hour(transa
        CAST(SUM(quantity) AS BIGINT) AS units_sold, CAST(SUM(amount) AS DECIMAL(12,2)) AS revenue
 FROM fact GROUP BY 1, 2, 3
 """
+
+
+__all__ = [
+    "approx_orders_by_location_day", "daily_menu_sales", "daily_sales_by_location", "hourly_sales_by_location",
+    "item_totals", "rank_items", "top_items_30d", "trailing_lines", "trailing_lines_between",
+    "window_bounds",
+]

@@ -140,7 +140,9 @@ class EventStream:
         rows = batch
         prior_high = None
         if done is not None:
-            seen = F.broadcast(done.select(F.col("file_name").alias("source_file")).distinct())
+            # The ledger grows with the number of files, so no broadcast hint:
+            # adaptive execution broadcasts it at run time while it is small.
+            seen = done.select(F.col("file_name").alias("source_file")).distinct()
             rows = rows.join(seen, "source_file", "left_anti")
             prior_high = done.agg(F.max("max_event_ts")).scalar()
         rows = rows.persist()
