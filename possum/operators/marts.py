@@ -230,8 +230,41 @@ FROM fact GROUP BY 1, 2, 3
 """
 
 
+
+
+def payment_mix_by_location(fact: DataFrame) -> DataFrame:
+    """Per store, UTC month and cleaned payment method: lines, revenue and the
+    method's share of the store-month revenue. A blank payment method is
+    reported as NULL. The share window sees at most a handful of methods per
+    store and month."""
+    month = F.trunc(sales_date("transaction_ts"), "month").alias("sales_month")
+    per_method = fact.groupBy("location_id", month, "payment_method").agg(
+        F.count(F.lit(1)).alias("line_items"),
+        F.sum("amount").cast("decimal(18,2)").alias("revenue"),
+    )
+    store_month = Window.partitionBy("location_id", "sales_month")
+    total = F.sum("revenue").over(store_month)
+    return per_method.withColumn(
+        "revenue_share",
+        F.when(total != 0, (F.col("revenue") / total).cast("double")),
+    )
+
+
+PAYMENT_MIX_BY_LOCATION_SQL = FACT_WITH + """,
+m AS (
+  SELECT location_id, CAST(date_trunc('month', transaction_ts) AS DATE) AS sales_month, payment_method,
+         COUNT(*) AS line_items, CAST(SUM(amount) AS DECIMAL(18,2)) AS revenue
+  FROM fact GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN SUM(revenue) OVER (PARTITION BY location_id, sales_month) <> 0
+               THEN CAST(revenue AS DOUBLE) / CAST(SUM(revenue) OVER (PARTITION BY location_id, sales_month) AS DOUBLE)
+          END AS revenue_share
+FROM m
+"""
+
+
 __all__ = [
     "approx_orders_by_location_day", "daily_menu_sales", "daily_sales_by_location", "hourly_sales_by_location",
-    "item_totals", "rank_items", "top_items_30d", "trailing_lines", "trailing_lines_between",
+    "item_totals", "payment_mix_by_location", "rank_items", "top_items_30d", "trailing_lines", "trailing_lines_between",
     "window_bounds",
 ]

@@ -68,6 +68,11 @@ def hourly_sales_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.hourly_sales_by_location(fact_lines(spark, data_dir))
 
 
+def payment_mix_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store, UTC month and payment method: lines, revenue and revenue share."""
+    return marts.payment_mix_by_location(fact_lines(spark, data_dir))
+
+
 def approx_orders_by_location_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct order timestamps per store and UTC day."""
     return marts.approx_orders_by_location_day(fact_lines(spark, data_dir))

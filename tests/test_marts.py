@@ -21,6 +21,7 @@ CASES = [
     (batch.trailing_30d_lines, marts.TRAILING_30D_LINES_SQL),
     (batch.top_items_30d, marts.TOP_ITEMS_30D_SQL),
     (batch.hourly_sales_by_location, marts.HOURLY_SALES_BY_LOCATION_SQL),
+    (batch.payment_mix_by_location, marts.PAYMENT_MIX_BY_LOCATION_SQL),
 ]
 
 
