@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from possum.session import run_dir
-from possum.sources.tables import read_table
+from possum.sources import fs
+from possum.sources.tables import read_table, table_path
 from possum.streaming.job import EventStream
 from possum.streaming import routing
 
@@ -96,6 +97,11 @@ def event_file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stream(spark: SparkSession, data_dir: str) -> EventStream:
+    """The stream over the event table: a folder of Parquet files is streamed
+    file by file; a single Parquet file is picked out of its folder by name."""
+    path = table_path(data_dir, "pos_events")
+    if fs.is_dir(spark, path):
+        return EventStream(spark, path, run_dir(spark, "event_stream"), glob="*.parquet")
     return EventStream(spark, data_dir, run_dir(spark, "event_stream"), glob="pos_events.parquet")
 
 

@@ -167,3 +167,15 @@ def test_no_event_files_is_an_error(spark, scratch):
     os.makedirs(src)
     with pytest.raises(FileNotFoundError, match="no event files"):
         _stream(spark, src, os.path.join(scratch, "out")).run()
+
+
+def test_stream_over_a_folder_of_part_files(spark, sf_small, scratch):
+    from possum.plans import events as batch_events
+
+    folder = os.path.join(scratch, "tables")
+    spark.read.parquet(os.path.join(sf_small, "pos_events.parquet")).repartition(4) \
+        .write.parquet(os.path.join(folder, "pos_events.parquet"))
+    got = batch_events.sales_event_stream(spark, folder)
+    want = batch_events.accepted_sales_events(spark, sf_small)
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
