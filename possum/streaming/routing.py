@@ -10,9 +10,8 @@ Files are processed in ascending name order. For file i::
 far-future event makes later normal events late. This is not Spark's
 ``withWatermark`` (which lags a batch behind and has no late-row output), so
 it is computed explicitly: the latest event per file is one small row per
-file, a running maximum over those rows in name order (a two-level prefix
-scan over name ranges) gives each file's watermark, and a join sends it back
-to the rows. The same functions run on a
+file, a running maximum over those rows in name order gives each file's
+watermark, and a join sends it back to the rows. The same functions run on a
 whole table (batch form) and on each micro-batch of the streaming job, where
 ``prior_high`` carries the state of earlier batches.
 """
@@ -36,42 +35,23 @@ FIRST_ROW_ORDER = ["source_file", "arrival_ts", "source_pos", "location_id", "ma
                    "quantity", "amount_usd", "event_ts"]
 
 
-def _running_max(per_file: DataFrame, partitions: int) -> DataFrame:
-    """Add ``max_event_ts``: the running maximum of ``batch_max_event_ts`` in name order.
-
-    A two-level prefix scan, so no single task sees every file: files are
-    range-partitioned by name, each partition takes its own running maximum,
-    and a table with one row per partition (bounded by ``partitions``)
-    carries the maximum of all earlier partitions to each one.
-    """
-    ranged = per_file.repartitionByRange(partitions, "file_name").withColumn("_part", F.spark_partition_id())
-    part_max = ranged.groupBy("_part").agg(F.max("batch_max_event_ts").alias("_part_max"))
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    before = part_max.select("_part", F.max("_part_max").over(earlier).alias("_before"))
-    within = Window.partitionBy("_part").orderBy("file_name").rowsBetween(Window.unboundedPreceding,
-                                                                          Window.currentRow)
-    return ranged.withColumn("_run", F.max("batch_max_event_ts").over(within)).join(
-        F.broadcast(before), "_part", "inner"
-    ).select("file_name", "batch_max_event_ts", F.greatest("_run", "_before").alias("max_event_ts"))
-
-
 def file_watermarks(events: DataFrame, lateness_minutes: int = LATENESS_MINUTES,
-                    prior_high: Column | None = None, partitions: int | None = None) -> DataFrame:
+                    prior_high: Column | None = None) -> DataFrame:
     """Per file in name order: its latest event, the running high and the watermark.
 
-    ``prior_high`` (the high of earlier batches) keeps the watermark from
-    moving back. ``partitions`` sets how many name ranges the running
-    maximum is split into (default: the session's default parallelism).
+    The running maximum is a window over one row per file in name order, so
+    its single task holds one small row per file, however many rows the
+    files carry. ``prior_high`` (the high of earlier batches) keeps the
+    watermark from moving back.
     """
     per_file = events.groupBy(F.col("source_file").alias("file_name")).agg(
         F.max("event_ts").alias("batch_max_event_ts")
     )
-    parts = partitions or events.sparkSession.sparkContext.defaultParallelism
-    marks = _running_max(per_file, parts)
-    high = F.col("max_event_ts")
+    running = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    high = F.max("batch_max_event_ts").over(running)
     if prior_high is not None:
         high = F.greatest(high, prior_high)
-    return marks.select("file_name", "batch_max_event_ts", high.alias("max_event_ts")).withColumn(
+    return per_file.select("file_name", "batch_max_event_ts", high.alias("max_event_ts")).withColumn(
         "watermark_ts", minus_interval("max_event_ts", minutes=lateness_minutes)
     )
 
