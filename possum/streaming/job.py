@@ -148,7 +148,12 @@ class EventStream:
         rows = rows.persist()
         try:
             small_batch = rows.count() <= MAX_BROADCAST_IDS
-            marks = routing.file_watermarks(rows, self.lateness, prior_high).persist()
+            def materialize(tagged: DataFrame) -> DataFrame:
+                path = f"{self.base}/work/file_ranges/batch_id={batch_id}"
+                tagged.write.mode("overwrite").parquet(path)
+                return self.spark.read.parquet(path)
+
+            marks = routing.file_watermarks(rows, self.lateness, prior_high, materialize=materialize).persist()
             routed = routing.route_events(rows, marks)
             accepted = routing.accepted_events(routed)
             late = routing.late_events(routed)

@@ -10,19 +10,23 @@ Files are processed in ascending name order. For file i::
 far-future event makes later normal events late. This is not Spark's
 ``withWatermark`` (which lags a batch behind and has no late-row output), so
 it is computed explicitly: the latest event per file is one small row per
-file, a running maximum over those rows in name order gives each file's
-watermark, and a join sends it back to the rows. The same functions run on a
+file, a running maximum over those rows in name order (a two-level prefix
+scan over name ranges) gives each file's watermark, and a join sends it back
+to the rows. The same functions run on a
 whole table (batch form) and on each micro-batch of the streaming job, where
 ``prior_high`` carries the state of earlier batches.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.functions import format_money, format_seconds, minus_interval, zero_if_null
 from possum.operators.joins import sized_broadcast
+from possum.session import checkpointed
 from possum.schemas import EVENT_COLUMNS
 
 LATENESS_MINUTES = 30
@@ -35,23 +39,49 @@ FIRST_ROW_ORDER = ["source_file", "arrival_ts", "source_pos", "location_id", "ma
                    "quantity", "amount_usd", "event_ts"]
 
 
+def _running_max(tagged: DataFrame) -> DataFrame:
+    """Running maximum of ``batch_max_event_ts`` in name order over a table of
+    files tagged with ``_part``, a name range (every name in range i sorts
+    before every name in range i + 1).
+
+    A two-level prefix scan: each range takes its own running maximum on its
+    own task, and a table with one row per range carries the maximum of all
+    earlier ranges to it. ``tagged`` must be materialized, so that both uses
+    below see the same ranges.
+    """
+    part_max = tagged.groupBy("_part").agg(F.max("batch_max_event_ts").alias("_part_max"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = part_max.select("_part", F.max("_part_max").over(earlier).alias("_before"))
+    within = Window.partitionBy("_part").orderBy("file_name").rowsBetween(Window.unboundedPreceding,
+                                                                          Window.currentRow)
+    return tagged.withColumn("_run", F.max("batch_max_event_ts").over(within)).join(
+        F.broadcast(before), "_part", "inner"
+    ).select("file_name", "batch_max_event_ts", F.greatest("_run", "_before").alias("max_event_ts"))
+
+
 def file_watermarks(events: DataFrame, lateness_minutes: int = LATENESS_MINUTES,
-                    prior_high: Column | None = None) -> DataFrame:
+                    prior_high: Column | None = None,
+                    materialize: Callable[[DataFrame], DataFrame] | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """Per file in name order: its latest event, the running high and the watermark.
 
-    The running maximum is a window over one row per file in name order, so
-    its single task holds one small row per file, however many rows the
-    files carry. ``prior_high`` (the high of earlier batches) keeps the
-    watermark from moving back.
+    The per-file maxima (one row per file) are range-partitioned by file name
+    into ``partitions`` ranges (default: the default parallelism), tagged with
+    their range and written once by ``materialize`` (default: a reliable
+    checkpoint), so no task has to hold every file and the ranges stay fixed
+    for both halves of the prefix scan. ``prior_high`` (the high of earlier
+    batches) keeps the watermark from moving back.
     """
     per_file = events.groupBy(F.col("source_file").alias("file_name")).agg(
         F.max("event_ts").alias("batch_max_event_ts")
     )
-    running = Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    high = F.max("batch_max_event_ts").over(running)
+    parts = partitions or events.sparkSession.sparkContext.defaultParallelism
+    tagged = per_file.repartitionByRange(parts, "file_name").withColumn("_part", F.spark_partition_id())
+    marks = _running_max((materialize or checkpointed)(tagged))
+    high = F.col("max_event_ts")
     if prior_high is not None:
         high = F.greatest(high, prior_high)
-    return per_file.select("file_name", "batch_max_event_ts", high.alias("max_event_ts")).withColumn(
+    return marks.select("file_name", "batch_max_event_ts", high.alias("max_event_ts")).withColumn(
         "watermark_ts", minus_interval("max_event_ts", minutes=lateness_minutes)
     )
 
