@@ -12,11 +12,21 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from possum.llm import secrets
 from possum.llm.token_counts import count_tokens
+from possum.llm.url_filters import judge_urls
 from possum.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+#: host, path, verdict
+URL_RULES = [
+    ("org", "/", "allow"),
+    ("example.org", "/es/", "block"),
+    ("example.org", "/en/1", "block"),
+    ("com", "/fr/", "allow"),
+    ("com", "/de/", "block"),
+]
 
 
 def piece_model() -> bytes:
@@ -32,3 +42,26 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         count_tokens(F.col("text"), piece_model()).alias("n_tokens"),
     )
     return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets: counts and digest of the fixed patterns, and all spans."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", secrets.find_secrets(F.col("text"), secrets.learn_formats(docs)).alias("found"))
+    of_kind = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("bigint")
+    by_pattern = F.filter("found", lambda s: s["kind"] != "format")
+    return found.select(
+        "doc_id",
+        of_kind("assign").alias("n_assign"),
+        of_kind("access").alias("n_access"),
+        of_kind("hex").alias("n_hex"),
+        F.sha2(secrets.spans_text(by_pattern), 256).alias("base_sha256"),
+        secrets.spans_text(F.col("found")).alias("spans"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the url of every page may be used, and the rule that says so."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
