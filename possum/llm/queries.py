@@ -9,16 +9,19 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.llm import secrets
+from possum.llm.quality import learn_quality, quality_score
 from possum.llm.token_counts import count_tokens
 from possum.llm.url_filters import judge_urls
 from possum.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+#: Texts that score lower count as bad.
+LEAST_QUALITY = 0.3
 #: host, path, verdict
 URL_RULES = [
     ("org", "/", "allow"),
@@ -65,3 +68,18 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def held_out(doc_id: str) -> Column:
+    """A fifth of all ids, from whose labels nothing is learned."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of the ids that are not held out."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, data_dir, "labels").where(~held_out("doc_id"))
+    scored = docs.select(
+        "doc_id", held_out("doc_id").alias("held_out"), quality_score(F.col("text"), learn_quality(docs, labels)).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))

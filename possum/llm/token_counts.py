@@ -11,28 +11,18 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import sentencepiece as spm
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from possum.llm.text_arrays import byte_runs
+
 #: A single space between two other characters. The next string loses the space,
 #: as the tokenizer puts one before every string that it is given.
 WORD_BREAK = re.compile(r"(?<=[^ ▁]) (?=[^ ▁])")
 
 
-def byte_runs(texts: pa.Array, run_bytes: int) -> Iterator[pa.Array]:
-    """Consecutive slices of about ``run_bytes``; a longer text has a slice to itself or ends one."""
-    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
-    cuts = np.flatnonzero(np.diff(ends // run_bytes)) + 1
-    bounds = [0, *cuts.tolist(), len(texts)]
-    for start, end in zip(bounds, bounds[1:]):
-        if end > start:
-            yield texts.slice(start, end - start)
-
-
 def breaks_at_spaces(tokenizer: spm.SentencePieceProcessor) -> bool:
     """Whether texts may be cut at ``WORD_BREAK`` without changing any token."""
     crossing = re.compile("[^▁]▁")
