@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.llm import secrets
+from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
 from possum.llm.token_counts import count_tokens
 from possum.llm.url_filters import judge_urls
@@ -83,3 +84,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out("doc_id").alias("held_out"), quality_score(F.col("text"), learn_quality(docs, labels)).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= LEAST_QUALITY).cast("int"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return similar_groups(read_table(spark, data_dir, "documents"), "doc_id", "text", width=3, percent=90)

@@ -1,0 +1,18 @@
+"""Intermediate tables in the folder that all executors share."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from possum.session import run_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once as Parquet and read it back.
+
+    Later steps then know its true size, and a lost executor costs none of the
+    work before it.
+    """
+    path = run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

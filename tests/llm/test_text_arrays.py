@@ -27,6 +27,11 @@ def test_words_and_hashes(values, skip):
     assert texts.sums(np.ones(len(texts.data), bool)).tolist() == [len((t or "").encode()) for t in array.to_pylist()]
 
 
+def test_no_bytes_at_all():
+    none = np.zeros(0, int)
+    assert Texts.of(pa.array(["", None])).hashes(none, none).tolist() == []
+
+
 def test_runs_keep_every_text_in_order():
     texts = pa.array(["aaa", None, "b" * 50, "", "cc", "dd"])
     runs = list(byte_runs(texts, 4))
