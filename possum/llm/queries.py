@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.llm import secrets
+from possum.llm.decontamination import benchmark_leaks
 from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
 from possum.llm.token_counts import count_tokens
@@ -89,3 +90,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return similar_groups(read_table(spark, data_dir, "documents"), "doc_id", "text", width=3, percent=90)
+
+
+def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and where it is."""
+    docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    leaks = benchmark_leaks(docs, items)
+    return leaks.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "similarity", "first_word", "n_words")
