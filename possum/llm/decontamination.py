@@ -85,6 +85,8 @@ def benchmark_leaks(
 ) -> DataFrame:
     """``doc``, ``item``, ``similarity``, ``first_word`` and ``n_words`` of each item found in a document.
 
+    Windows have as many words as the item, or are the whole text if that is shorter.
+
     An item found several times in a document has one row, for its most similar
     and then first window. Null keys, null texts, and texts or items of fewer than ``width``
     words have no row. Fingerprints of texts as similar as ``least_similarity`` differ in
@@ -102,14 +104,15 @@ def benchmark_leaks(
     known = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("doc"), F.col(text).alias("text"))
     places = hashed(known.select("doc", words(F.col("text")).alias("words")), F.col("doc"), step)
     starts = places.join(parts.withColumnRenamed("at", "within"), "hash").select(
-        "doc", F.greatest(F.col("at") - F.col("within"), F.lit(0)).alias("first_word"), "n_words"
+        "doc", (F.col("at") - F.col("within")).alias("first_word"), "n_words"
     )
     starts = starts.distinct().groupBy("doc").agg(F.collect_set(F.struct("first_word", "n_words")).alias("starts"))
 
     found = known.join(starts, "doc").select("doc", words(F.col("text")).alias("all"), "starts")
-    windows = found.select("doc", "all", F.explode("starts").alias("start")).select(
-        "doc", "start.*", F.slice("all", F.col("start.first_word") + 1, F.col("start.n_words")).alias("words")
-    )
+    windows = found.select("doc", "all", F.explode("starts").alias("start")).select("doc", "all", "start.*")
+    inside = F.greatest(F.lit(0), F.least("first_word", F.size("all") - F.col("n_words")))
+    windows = windows.withColumn("first_word", inside)
+    windows = windows.select("doc", "first_word", "n_words", F.slice("all", F.col("first_word") + 1, F.col("n_words")).alias("words"))
     windows = fingerprinted(windows, width, radius)
     index = fingerprinted(items.withColumn("n_words", F.size("words")), width, radius).select(
         "item", "n_words", "at", F.col("shingles").alias("item_shingles"), F.col("fingerprint").alias("item_fingerprint")

@@ -13,7 +13,7 @@ def plain_leaks(docs, items, width=5, least=0.8):
         own = (text or "").lower().split()
         for item, question in items:
             asked = (question or "").lower().split()
-            for i in range(max(0, len(own) - width + 1)):
+            for i in range(max(1, len(own) - len(asked) + 1)):
                 a, b = bag(own[i : i + len(asked)]), bag(asked)
                 if b and a and (s := sum((a & b).values()) / sum((a | b).values())) >= least:
                     found[doc, item] = max(found.get((doc, item), 0), s)
@@ -44,7 +44,7 @@ def test_equals_a_comparison_of_every_window(spark):
     assert all(abs(got[k] - expected[k]) < 1e-9 for k in got)
     kept = without_leaks(frame, bench)
     leaked = {d for d, _ in expected}
-    assert sorted(r.doc_id or -1 for r in kept.collect()) == sorted([-1] + [d for d, _ in docs if d not in leaked])
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in kept.collect()) == sorted([-1] + [d for d, _ in docs if d not in leaked])
     assert kept.columns == frame.columns
 
 
