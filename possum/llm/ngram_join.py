@@ -30,12 +30,12 @@ from possum.llm.components import connected_components
 from possum.llm.storage import stored
 from possum.llm.text_arrays import IS_SPACE, LOWER, Texts, byte_runs, mixed
 
-RUN_BYTES = 8_000_000
+RUN_BYTES = 4_000_000
 GROUPS = 128
 LEAF = 64
 #: Shingles of the texts that meet in one task, at most about twice this.
 PART_SHINGLES = 1_500_000
-#: A shingle in this share of a batch's texts, and in three of them, is common.
+#: A shingle in this share of a run's texts, and in three of them, is common.
 COMMON_SHARE = 0.001
 
 
@@ -72,16 +72,16 @@ def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
 def common_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
     """Hashes of shingles that many texts hold, counted over all texts.
 
-    What is common in the corpus is common in some batch, so each batch names
+    What is common in the corpus is common in some run of texts, so each run names
     only its own common ones. A share of the corpus bounds how many there can be.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts = [shingles(Texts.of(run), width)[1] for run in byte_runs(batch.column(0), RUN_BYTES)]
-            found, times = np.unique(np.concatenate([np.zeros(0, np.uint64), *parts]), return_counts=True)
-            common = times >= max(3, COMMON_SHARE * len(batch))
-            yield pa.RecordBatch.from_arrays([pa.array(found[common].view(np.int64)), pa.array(times[common])], ["shingle", "n"])
+            for run in byte_runs(batch.column(0), RUN_BYTES):
+                found, times = np.unique(shingles(Texts.of(run), width)[1], return_counts=True)
+                common = times >= max(3, COMMON_SHARE * len(run))
+                yield pa.RecordBatch.from_arrays([pa.array(found[common].view(np.int64)), pa.array(times[common])], ["shingle", "n"])
 
     n_docs = docs.count()
     counted = docs.select(text).mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
@@ -166,16 +166,9 @@ class CountTree:
         return self.order[places]
 
 
-def linked_groups(texts: pa.Array, width: int, percent: int) -> np.ndarray:
-    """For each text, the first text of the group that links connect it with; -1 for texts without words."""
-    parts, offset = [], 0
-    for run in byte_runs(texts, RUN_BYTES):
-        owner, hashes, _ = shingles(Texts.of(run), width)
-        parts.append((owner + offset, hashes))
-        offset += len(run)
-    owner, hashes = (np.concatenate(x) for x in zip(*parts))
-    tree = CountTree(owner, hashes, len(texts), percent)
-    group = np.full(len(texts), -1)
+def linked_groups(tree: CountTree) -> np.ndarray:
+    """For each set, the first one of the group that links connect it with; -1 for empty sets."""
+    group = np.full(len(tree.sizes), -1)
     for first in np.flatnonzero(tree.sizes):
         if group[first] < 0:
             tree.take(tree.place[[first]])
@@ -188,6 +181,88 @@ def linked_groups(texts: pa.Array, width: int, percent: int) -> np.ndarray:
     return group
 
 
+def shared_key_ties(keys: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all ids under one shingle; ``keys`` has ``shingle`` and ``id``.
+
+    Rows are sorted in ranges of shingle and id, so that a shingle of very many
+    texts spreads over several tasks. Each task ties its rows of a shingle to the
+    first of them; the shingles at its edges are then tied across tasks.
+    """
+
+    def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["edge", "a", "b"]
+        shingle = first = None  # of the run that is open, with its first id
+        for batch in batches:
+            if not len(batch):
+                continue
+            values, ids = batch.column(0).to_numpy(), batch.column(1)
+            begins = np.append(values[0] != shingle, values[1:] != values[:-1])
+            if first is None:
+                yield pa.RecordBatch.from_arrays([batch.column(0)[:1], ids[:1], ids[:1]], names)
+                first = ids[:0]
+            pool = pa.concat_arrays([first, ids])
+            at = np.maximum.accumulate(np.where(begins, np.arange(len(ids)) + len(first), 0))
+            tied = np.flatnonzero(~begins)
+            yield pa.RecordBatch.from_arrays([pa.nulls(len(tied), pa.int64()), ids.take(tied), pool.take(at[tied])], names)
+            shingle, first = values[-1], pool.take(at[-1:])
+        if first is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([shingle], pa.int64()), first, first], names)
+
+    kind = keys.schema["id"].dataType.simpleString()
+    ranged = keys.select("shingle", "id").repartitionByRange("shingle", "id").sortWithinPartitions("shingle", "id")
+    ties = stored(ranged.mapInArrow(tie, f"edge long, a {kind}, b {kind}"), "ties")
+    edges = ties.where("edge is not null").select("edge", "a")
+    across = edges.join(edges.groupBy("edge").agg(F.min("a").alias("b")), "edge")
+    return ties.where("edge is null").select("a", "b").unionAll(across.select("a", "b"))
+
+
+def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all linked texts which meet; ``members`` has ``meeting``, ``id`` and ``text``."""
+
+    def compare(rows: pa.Table) -> Iterator[pa.RecordBatch]:
+        """Rows of whole meetings, in order."""
+        meeting, ids = rows["meeting"].to_numpy(), rows["id"].combine_chunks()
+        owner, hashes = [], []
+        offset = 0
+        for run in byte_runs(rows["text"].combine_chunks(), RUN_BYTES):
+            of, found, _ = shingles(Texts.of(run), width)
+            owner.append(of + offset)
+            hashes.append(found)
+            offset += len(run)
+        owner, hashes = np.concatenate(owner), np.concatenate(hashes)
+        begins = np.flatnonzero(np.append(True, meeting[1:] != meeting[:-1]))
+        a, b = [], []
+        for start, end in zip(begins, np.append(begins[1:], len(meeting))):
+            low, high = np.searchsorted(owner, [start, end])
+            group = linked_groups(CountTree(owner[low:high] - start, hashes[low:high], end - start, percent))
+            tied = np.flatnonzero((group >= 0) & (group != np.arange(end - start)))
+            a.append(tied + start)
+            b.append(group[tied] + start)
+        yield pa.RecordBatch.from_arrays([ids.take(np.concatenate(a)), ids.take(np.concatenate(b))], ["a", "b"])
+
+    def compare_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0  # whole meetings, and the open one at the end
+        for batch in batches:
+            for start in range(0, len(batch), 500):
+                waiting.append(batch.slice(start, 500))
+                size += waiting[-1].nbytes
+                if size < RUN_BYTES:
+                    continue
+                rows = pa.Table.from_batches(waiting)
+                meeting = rows["meeting"].to_numpy()
+                whole = int(np.searchsorted(meeting, meeting[-1]))
+                if whole:
+                    yield from compare(rows.slice(0, whole))
+                    rows = rows.slice(whole)
+                waiting, size = rows.to_batches(), 0 if whole else -rows.nbytes
+        if waiting:
+            yield from compare(pa.Table.from_batches(waiting))
+
+    kind = members.schema["id"].dataType.simpleString()
+    dealt = members.select("meeting", "id", "text").repartition("meeting").sortWithinPartitions("meeting")
+    return dealt.mapInArrow(compare_all, f"a {kind}, b {kind}")
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, for every row.
 
@@ -197,9 +272,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """
     sets = stored(set_keys(docs, key, text, width, percent), "shingle_keys")
     keys = sets.where(F.col("id").isNotNull()).select("id", F.explode("keys").alias("shingle"))
-    shared = keys.groupBy("shingle").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first != last")
-    ties = keys.join(shared.drop("last"), "shingle").where("id != first").select("id", "first").distinct()
-    families = connected_components(ties).withColumnRenamed("component", "family")
+    families = connected_components(shared_key_ties(keys)).withColumnRenamed("component", "family")
 
     weights = sets.select("id", "n_shingles").join(families, "id").groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     parts = F.ceil(F.col("weight") / PART_SHINGLES).cast("int")
@@ -207,17 +280,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(families, "id")
-    members = members.withColumn("meets", F.explode(meets)).select("family", "meets.i", "meets.j", "id", "text")
-
-    def links(table: pa.Table) -> pa.Table:
-        table = table.combine_chunks()
-        group = linked_groups(table["text"].combine_chunks(), width, percent)
-        tied = np.flatnonzero((group >= 0) & (group != np.arange(len(group))))
-        return pa.table({"a": table["id"].take(tied), "b": table["id"].take(group[tied])})
-
-    kind = docs.schema[key].dataType.simpleString()
-    found = members.groupBy("family", "i", "j").applyInArrow(links, f"a {kind}, b {kind}")
-    components = connected_components(found)
+    members = members.withColumn("meets", F.explode(meets)).withColumn("meeting", F.xxhash64("family", "meets"))
+    components = connected_components(verified_links(members, width, percent))
     joined = sets.select("id", "n_shingles").join(components, "id", "left")
     return joined.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 

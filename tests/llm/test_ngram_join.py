@@ -8,7 +8,9 @@ import pyarrow as pa
 import pytest
 
 from possum.llm import ngram_join
-from possum.llm.ngram_join import keep_one_of_each, linked_groups, similar_groups
+from possum.llm.components import connected_components
+from possum.llm.ngram_join import CountTree, keep_one_of_each, linked_groups, shared_key_ties, shingles, similar_groups
+from possum.llm.text_arrays import Texts
 
 
 def plain_set(text, width):
@@ -68,6 +70,13 @@ def test_one_of_each_stays(spark):
 
 def test_groups_in_one_task():
     texts = near_copies(8, 300)
-    group = linked_groups(pa.array(texts), 3, 90)
+    owner, hashes, _ = shingles(Texts.of(pa.array(texts)), 3)
     expected = plain_components(list(enumerate(texts)), 3, 90)
-    assert np.array_equal(group, [expected[i][1] for i in range(len(texts))])
+    assert np.array_equal(linked_groups(CountTree(owner, hashes, len(texts), 90)), [expected[i][1] for i in range(len(texts))])
+
+
+def test_ties_connect_a_shingle_across_tasks(spark):
+    rows = [(7, i) for i in range(1, 3000)] + [(s, 5000 + s % 3) for s in range(8, 600)] + [(1000, 9000)]
+    keys = spark.createDataFrame(rows, "shingle long, id long")
+    groups = {r.id: r.component for r in connected_components(shared_key_ties(keys)).collect()}
+    assert groups == {i: 1 for i in range(1, 3000)}
