@@ -16,6 +16,7 @@ from possum.llm import secrets
 from possum.llm.decontamination import benchmark_leaks
 from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
+from possum.llm.segmentation import decode, segment
 from possum.llm.token_counts import count_tokens
 from possum.llm.url_filters import judge_urls
 from possum.sources.tables import read_table
@@ -97,3 +98,14 @@ def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, items = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
     leaks = benchmark_leaks(docs, items)
     return leaks.select(F.col("doc").alias("doc_id"), F.col("item").alias("item_id"), "similarity", "first_word", "n_words")
+
+
+def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The two best segmentations of every document into pieces, and whether decoding restores the text.
+
+    A ``▁`` in a text stands for a space to the vocabulary and comes back as one.
+    """
+    docs, model = read_table(spark, data_dir, "documents"), piece_model()
+    found = segment(docs.select("doc_id", "text", F.xxhash64(F.translate(F.coalesce("text", F.lit("")), "▁", " ")).alias("hash")), model, n_best=2)
+    restored = F.xxhash64(decode(F.col("ids"), model)) == F.col("hash")
+    return found.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids", restored.alias("restored"))
