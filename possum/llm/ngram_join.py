@@ -181,22 +181,25 @@ def linked_groups(tree: CountTree) -> np.ndarray:
     return group
 
 
-def shared_key_ties(keys: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` that connect all ids under one shingle; ``keys`` has ``shingle`` and ``id``.
-
-    Rows are sorted in ranges of shingle and id, so that a shingle of very many
-    texts spreads over several tasks. Each task ties its rows of a shingle to the
-    first of them; the shingles at its edges are then tied across tasks.
+def shared_key_ties(keys: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``a``, ``b`` that connect all ids under one shingle whose set sizes allow a link.
+
+    ``keys`` has ``shingle``, ``n_shingles`` and ``id``. Under a shingle, rows are
+    sorted by set size and cut where the next set is too large for the one before
+    it. Sorting is by range, so that a shingle of very many texts spreads over several
+    tasks. Each task ties the rows between two cuts to the first of them; the shingles at
+    its edges are then tied across tasks.
     """
 
     def tie(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["edge", "a", "b"]
-        shingle = first = None  # of the run that is open, with its first id
+        shingle, size, first = None, 0, None  # of the last row, and the first id of its run
         for batch in batches:
             if not len(batch):
                 continue
-            values, ids = batch.column(0).to_numpy(), batch.column(1)
-            begins = np.append(values[0] != shingle, values[1:] != values[:-1])
+            values, sizes, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
+            before = np.append(size, sizes[:-1])
+            begins = np.append(values[0] != shingle, values[1:] != values[:-1]) | (100 * before < percent * sizes)
             if first is None:
                 yield pa.RecordBatch.from_arrays([batch.column(0)[:1], ids[:1], ids[:1]], names)
                 first = ids[:0]
@@ -204,12 +207,13 @@ def shared_key_ties(keys: DataFrame) -> DataFrame:
             at = np.maximum.accumulate(np.where(begins, np.arange(len(ids)) + len(first), 0))
             tied = np.flatnonzero(~begins)
             yield pa.RecordBatch.from_arrays([pa.nulls(len(tied), pa.int64()), ids.take(tied), pool.take(at[tied])], names)
-            shingle, first = values[-1], pool.take(at[-1:])
+            shingle, size, first = values[-1], sizes[-1], pool.take(at[-1:])
         if first is not None:
             yield pa.RecordBatch.from_arrays([pa.array([shingle], pa.int64()), first, first], names)
 
     kind = keys.schema["id"].dataType.simpleString()
-    ranged = keys.select("shingle", "id").repartitionByRange("shingle", "id").sortWithinPartitions("shingle", "id")
+    order = ["shingle", "n_shingles", "id"]
+    ranged = keys.select(order).repartitionByRange(*order).sortWithinPartitions(*order)
     ties = stored(ranged.mapInArrow(tie, f"edge long, a {kind}, b {kind}"), "ties")
     edges = ties.where("edge is not null").select("edge", "a")
     across = edges.join(edges.groupBy("edge").agg(F.min("a").alias("b")), "edge")
@@ -271,8 +275,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     a key share its component.
     """
     sets = stored(set_keys(docs, key, text, width, percent), "shingle_keys")
-    keys = sets.where(F.col("id").isNotNull()).select("id", F.explode("keys").alias("shingle"))
-    families = connected_components(shared_key_ties(keys)).withColumnRenamed("component", "family")
+    keys = sets.where(F.col("id").isNotNull()).select("id", "n_shingles", F.explode("keys").alias("shingle"))
+    families = connected_components(shared_key_ties(keys, percent)).withColumnRenamed("component", "family")
 
     weights = sets.select("id", "n_shingles").join(families, "id").groupBy("family").agg(F.sum("n_shingles").alias("weight"))
     parts = F.ceil(F.col("weight") / PART_SHINGLES).cast("int")

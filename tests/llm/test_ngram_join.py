@@ -76,7 +76,7 @@ def test_groups_in_one_task():
 
 
 def test_ties_connect_a_shingle_across_tasks(spark):
-    rows = [(7, i) for i in range(1, 3000)] + [(s, 5000 + s % 3) for s in range(8, 600)] + [(1000, 9000)]
-    keys = spark.createDataFrame(rows, "shingle long, id long")
-    groups = {r.id: r.component for r in connected_components(shared_key_ties(keys)).collect()}
-    assert groups == {i: 1 for i in range(1, 3000)}
+    rows = [(7, 10, i) for i in range(1, 3000)] + [(s, 10, 5000 + s % 3) for s in range(8, 600)] + [(700, n, 6000 + n) for n in (10, 11, 14, 15)]
+    keys = spark.createDataFrame(rows, "shingle long, n_shingles long, id long")
+    groups = {r.id: r.component for r in connected_components(shared_key_ties(keys, 90)).collect()}
+    assert groups == {i: 1 for i in range(1, 3000)} | {6010: 6010, 6011: 6010, 6014: 6014, 6015: 6014}
