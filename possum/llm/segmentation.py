@@ -11,23 +11,35 @@ not searched again.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
+from functools import reduce
 from heapq import heappop, heappush, nsmallest
-from itertools import accumulate, chain, count
+from itertools import accumulate, count
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece as spm
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.text_arrays import byte_runs
-from possum.llm.token_counts import WORD_BREAK, breaks_at_spaces
+from possum.llm.token_counts import breaks_at_spaces
 
 SPACE = "▁"
-NEVER = -math.inf
+BREAK = re.compile("(?<=[^▁])▁(?=[^▁])")
+NEVER = -(1 << 60)
+HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 UNIT = 1e-6  # scores are whole numbers of millionths, so that equal sums are equal
 
 
+def codes_of(strings: list[str], size: int) -> np.ndarray:
+    """Code points by position and string, with zeros behind strings shorter than ``size``."""
+    padded = "".join([s.ljust(size, "\0") for s in strings]).encode("utf-32-le")
+    return np.frombuffer(padded, np.uint32).reshape(len(strings), size).T.astype(np.uint64)
+
+
 class Vocabulary:
     """Pieces with log scores.
 
@@ -37,67 +49,91 @@ class Vocabulary:
 
     def __init__(self, model: bytes):
         tokenizer = spm.SentencePieceProcessor(model_proto=model)
-        self.ids: dict[str, int] = {}
+        self.packed: dict[str, bytes] = {}  # ids as four bytes, so that joining them makes an Arrow buffer
         self.scores: dict[str, int] = {}
-        self.byte_ids, self.text_of = [0] * 256, []
-        self.split = WORD_BREAK.split if breaks_at_spaces(tokenizer) else lambda text: [text]
+        self.byte_ids, text_of = [b""] * 256, []
+        self.split = BREAK.split if breaks_at_spaces(tokenizer) else lambda text: [text]
         size = tokenizer.get_piece_size()
         ranks = min(tokenizer.get_score(i) for i in range(size)) < -100
         for i in range(size):
             piece, score = tokenizer.id_to_piece(i), tokenizer.get_score(i)
             is_byte = tokenizer.is_byte(i)
             if is_byte:
-                self.byte_ids[int(piece[3:5], 16)] = i
+                self.byte_ids[int(piece[3:5], 16)] = i.to_bytes(4, "little")
             elif not (tokenizer.is_control(i) or tokenizer.is_unknown(i) or tokenizer.is_unused(i)):
-                self.ids[piece] = i
+                self.packed[piece] = i.to_bytes(4, "little")
                 self.scores[piece] = round((-math.log1p(-score) if ranks else score) / UNIT)
-            self.text_of.append(bytes([int(piece[3:5], 16)]) if is_byte else piece.replace(SPACE, " ").encode())
-        #: Every beginning of a piece, with the score of those that are pieces themselves.
-        self.begins = {piece[:n]: None for piece in self.scores for n in range(1, len(piece))} | self.scores
+            text_of.append(bytes([int(piece[3:5], 16)]) if is_byte else piece.replace(SPACE, " ").encode())
+        self.text = np.frombuffer(b"".join(text_of), np.uint8)
+        self.ends = np.cumsum([len(t) for t in text_of])
+        self.sizes = np.diff(self.ends, prepend=0)
         self.longest = max(map(len, self.scores))
+        self.by_length = []  # sorted hashes and scores of the pieces of each length
+        for size in range(1, self.longest + 1):
+            pieces = [p for p in self.scores if len(p) == size]
+            hashes = reduce(lambda h, at: h * HASH_BASE + codes_of(pieces, size)[at], range(size), np.zeros(len(pieces), np.uint64))
+            order = np.argsort(hashes)
+            self.by_length.append((hashes[order], np.array([self.scores[p] for p in pieces], np.int64)[order]))
         self.byte_score = min(self.scores.values())
 
-    def decode(self, ids: list[int]) -> str:
-        """The text, with a space for each ``▁`` that it held."""
-        return b"".join([self.text_of[i] for i in ids]).decode("utf-8", "replace")[1:]
+    def strings(self, text: str) -> list[str]:
+        """The text's words as the vocabulary writes them."""
+        return [SPACE + word for word in self.split(text.replace(" ", SPACE))] if text else []
+
+    def decode(self, ids: np.ndarray, bounds: np.ndarray) -> list[str]:
+        """The text of each list of ids, with a space for each ``▁`` that it held."""
+        sizes = self.sizes[ids]
+        total = np.append(0, np.cumsum(sizes))
+        data = self.text[np.arange(total[-1]) + np.repeat(self.ends[ids] - total[1:], sizes)].tobytes()
+        at = total[bounds].tolist()
+        return [data[a:b].decode("utf-8", "replace")[1:] for a, b in zip(at, at[1:])]
 
-    def forward(self, string: str) -> tuple[list[int], list[int], list[int]]:
-        """By end: the best score, the second best, and where the last piece of the best starts."""
-        score_of, byte_score, size = self.begins.get, self.byte_score, len(string)
-        best, second, back = [NEVER] * (size + 1), [NEVER] * (size + 1), [0] * (size + 1)
+    def forward(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Viterbi over several strings at once, each by end and string.
+
+        The best score, the second best, and where the last piece of the best starts.
+        """
+        size, n = max(map(len, strings)), len(strings)
+        codes = codes_of(strings, size)
+        hashes, scores = np.zeros((size, n), np.uint64), []
+        for length, (known, values) in enumerate(self.by_length[:size], 1):
+            hashes = hashes[: size - length + 1] * HASH_BASE + codes[length - 1 :]
+            if not len(known):
+                scores.append(np.full(hashes.shape, NEVER))
+                continue
+            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+            scores.append(np.where(known[at] == hashes, values[at], NEVER))
+        n_bytes = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
+        scores[0] = np.where(scores[0] == NEVER, self.byte_score * n_bytes, scores[0])
+        best, second = np.full((size + 1, n), NEVER), np.full((size + 1, n), NEVER)
+        back = np.zeros((size + 1, n), np.int64)
         best[0] = 0
-        for start in range(size):
-            first, other, end = best[start], second[start], start + 1
-            score = score_of(string[start:end], NEVER)
-            if score is None or score is NEVER:
-                step, score = score, byte_score * len(string[start].encode())
-            else:
-                step = None
-            while True:
-                if score is not None:
-                    total = first + score
-                    if total > best[end]:
-                        second[end] = best[end] if best[end] > other + score else other + score
-                        best[end] = total
-                        back[end] = start
-                    elif total > second[end]:
-                        second[end] = total
-                if step is NEVER or end == size:
-                    break
-                end += 1
-                score = score_of(string[start:end], NEVER)
-                if score is NEVER:
-                    break
+        for end in range(1, size + 1):
+            for start in range(max(0, end - self.longest), end):
+                score = scores[end - start - 1][start]
+                total = best[start] + score
+                second[end] = np.maximum(second[end], np.maximum(np.minimum(best[end], total), second[start] + score))
+                back[end] = np.where(total > best[end], start, back[end])
+                best[end] = np.maximum(best[end], total)
         return best, second, back
 
-    def best_and_gap(self, string: str) -> tuple[int, list[int], float]:
-        """Score and ids of the best segmentation, and how much worse the second is."""
-        best, second, back = self.forward(string)
-        at, path = len(string), None
-        while at:
-            path = (back[at], at, path)
-            at = back[at]
-        return best[-1], self._ids(string, path), best[-1] - second[-1]
+    def solve(self, strings: list[str], cells: int = 200_000) -> Iterator[tuple[str, tuple[int, bytes, float]]]:
+        """Score and ids of the best segmentation of each string, and how much worse the second is."""
+        strings = sorted(strings, key=len)
+        done = 0
+        while done < len(strings):
+            n = max(1, cells // len(strings[done]))
+            n = max(1, min(n, cells // len(strings[min(done + n, len(strings)) - 1])))
+            some = strings[done : done + n]
+            best, second, back = self.forward(some)
+            for k, (string, starts) in enumerate(zip(some, back.T.tolist())):
+                at, path = len(string), None
+                while at:
+                    path = (starts[at], at, path)
+                    at = starts[at]
+                score, other = int(best[len(string), k]), int(second[len(string), k])
+                yield string, (score, self._ids(string, path), score - other if other > NEVER // 2 else math.inf)
+            done += n
 
     def into(self, string: str, end: int) -> Iterator[tuple[int, int]]:
         """Start and score of every piece that ends there."""
@@ -108,16 +144,19 @@ class Vocabulary:
             if score is not None:
                 yield start, score
 
-    def segmentations(self, string: str, n_best: int) -> list[tuple[int, list[int]]]:
+    def segmentations(self, string: str, n_best: int) -> list[tuple[int, bytes]]:
         """Up to ``n_best`` pairs of score and ids, best first; equal scores in a fixed order."""
-        best, _, _ = self.forward(string)
+        into = [list(self.into(string, end)) for end in range(len(string) + 1)]
+        best = [0]
+        for pieces in into[1:]:
+            best.append(max([best[start] + score for start, score in pieces]))
         found, n_pushed = [], 0
         waiting = [(-best[-1], 0, len(string), 0, None)]  # cost of the whole path, order, position, score so far, path
         while waiting and len(found) < n_best:
             cost, _, at, done, path = heappop(waiting)
             while at:  # go on with the best continuation, and leave the others waiting
                 ahead = None
-                for start, score in self.into(string, at):
+                for start, score in into[at]:
                     total = -(best[start] + score + done)
                     if ahead is None and total == cost:
                         ahead = start, score
@@ -129,31 +168,25 @@ class Vocabulary:
             found.append((-cost, self._ids(string, path)))
         return found
 
-    def _ids(self, string: str, path: tuple | None) -> list[int]:
+    def _ids(self, string: str, path: tuple | None) -> bytes:
         ids = []
         while path:
             start, end, path = path
             piece = string[start:end]
-            ids += [self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()]
-        return ids
+            ids += [self.packed[piece]] if piece in self.packed else [self.byte_ids[b] for b in piece.encode()]
+        return b"".join(ids)
 
-    def text_segmentations(self, text: str, n_best: int, known: dict) -> list[tuple[float, list[int]]]:
-        """As ``segmentations``, for a whole text; ``known`` keeps the best of its words.
+    def text_segmentations(self, words: list[str], n_best: int, known: dict) -> list[tuple[float, bytes]]:
+        """As ``segmentations``, for the strings of a whole text; ``known`` has the best of each.
 
         The n best differ from the best only in the n - 1 words whose second choice costs least.
         """
-        if not text:
-            return [(0.0, [])]
-        words = self.split(text)
-        for word in words:
-            if word not in known:
-                known[word] = self.best_and_gap(SPACE + word.replace(" ", SPACE))
         chosen = [known[w] for w in words]
         total = sum([score for score, _, _ in chosen])
         options = [(0, ())]  # cost above the best, and the words that change
         for gap, k in nsmallest(n_best - 1, zip([gap for _, _, gap in chosen], count())):
             if gap < math.inf:
-                others = self.segmentations(SPACE + words[k].replace(" ", SPACE), n_best)
+                others = self.segmentations(words[k], n_best)
                 changes = [(0, ())] + [(others[0][0] - score, ((k, ids),)) for score, ids in others[1:]]
                 options = sorted((a + b, x + y) for a, x in options for b, y in changes)[:n_best]
         found = []
@@ -161,11 +194,11 @@ class Vocabulary:
             parts = [ids for _, ids, _ in chosen]
             for k, ids in changes:
                 parts[k] = ids
-            found.append(((total - cost) * UNIT, list(chain.from_iterable(parts))))
+            found.append(((total - cost) * UNIT, b"".join(parts)))
         return found
 
 
-def segment(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 1, known_words: int = 200_000) -> DataFrame:
+def segment(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 1, known_words: int = 400_000) -> DataFrame:
     """A row for each of the ``n_best`` segmentations of every text.
 
     In place of the text come ``rank`` (1 is best), ``score`` and ``ids``; other
@@ -180,18 +213,21 @@ def segment(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 1,
             at = 0
             for run in byte_runs(batch.column(0), 1_000_000):
                 owner, rank, score, ids = [], [], [], []
-                for k, whole in enumerate(run.to_pylist(), at):
-                    found = vocabulary.text_segmentations(whole or "", n_best, known)
+                texts = [vocabulary.strings(x) for x in run.to_pylist()]
+                if len(known) > known_words:
+                    known.clear()
+                known.update(vocabulary.solve(list({w for words in texts for w in words if w not in known})))
+                for k, words in enumerate(texts, at):
+                    found = vocabulary.text_segmentations(words, n_best, known)
                     owner += [k] * len(found)
                     rank += range(1, len(found) + 1)
                     score += [s for s, _ in found]
-                    ids += [pa.array(i, pa.int32()) for _, i in found]
-                    if len(known) > known_words:
-                        known.clear()
+                    ids += [i for _, i in found]
                 at += len(run)
-                ends = pa.array([0, *accumulate(map(len, ids))], pa.int32())
+                ends = pa.array([0, *accumulate(len(i) // 4 for i in ids)], pa.int32())
+                values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))])
                 columns = [c.take(pa.array(owner, pa.int64())) for c in batch.columns[1:]]
-                columns += [pa.array(rank, pa.int32()), pa.array(score, pa.float64()), pa.ListArray.from_arrays(ends, pa.concat_arrays(ids))]
+                columns += [pa.array(rank, pa.int32()), pa.array(score, pa.float64()), pa.ListArray.from_arrays(ends, values)]
                 yield pa.RecordBatch.from_arrays(columns, [*others, "rank", "score", "ids"])
 
     schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others), "rank int, score double, ids array<int>"])
@@ -205,6 +241,12 @@ def decode(ids: Column, model: bytes) -> Column:
     def join(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = Vocabulary(model)
         for batch in batches:
-            yield pa.array([None if x is None else vocabulary.decode(x) for x in batch.to_pylist()], pa.string())
+            texts = []
+            for start in range(0, len(batch), 200):
+                part = batch.slice(start, 200)
+                bounds = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(part), 0).to_numpy()))
+                found = vocabulary.decode(part.flatten().to_numpy(), bounds)
+                texts.append(pa.array(found, pa.string(), mask=part.is_null().to_numpy(zero_copy_only=False)))
+            yield pa.concat_arrays(texts) if texts else pa.array([], pa.string())
 
     return join(ids)

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,10 +34,12 @@ def test_equals_all_segmentations(vocabulary):
     for _ in range(60):
         text = " ".join("".join(draw.choices("thean😀", k=draw.randint(1, 4))) for _ in range(draw.randint(1, 3)))[:11]
         text = text.strip() or "a"
-        found = vocabulary.text_segmentations(text, 6, {})
+        found = vocabulary.text_segmentations(words := vocabulary.strings(text), 6, dict(vocabulary.solve(words)))
         expected = all_scores(vocabulary, "▁" + text.replace(" ", "▁"))[:6]
         assert [round(score / UNIT) for score, _ in found] == expected
-        assert len({tuple(ids) for _, ids in found}) == len(found) and {vocabulary.decode(ids) for _, ids in found} == {text}
+        assert len({ids for _, ids in found}) == len(found)
+        ids = [np.frombuffer(ids, np.int32) for _, ids in found]
+        assert set(vocabulary.decode(np.concatenate(ids), np.append(0, np.cumsum([len(i) for i in ids])))) == {text}
 
 
 def test_round_trip_of_odd_texts(spark):
@@ -47,4 +50,5 @@ def test_round_trip_of_odd_texts(spark):
     assert {(r.id, r.back) for r in rows} == {(i, t or "") for i, t in enumerate(TEXTS)}
     by_id = {i: [r.score for r in sorted(rows, key=lambda r: r["rank"]) if r.id == i] for i in range(len(TEXTS))}
     assert all(s == sorted(s, reverse=True) for s in by_id.values()) and len(by_id[0]) == 1 and len(by_id[10]) == 3
+    assert spark.sql("select cast(null as array<int>) ids").select(decode(F.col("ids"), piece_model())).first()[0] is None
     assert segment(docs.limit(0), piece_model()).collect() == []
