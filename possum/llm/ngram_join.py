@@ -18,6 +18,7 @@ task of their own.
 
 from __future__ import annotations
 
+import math
 from collections import deque
 from collections.abc import Iterator
 
@@ -37,6 +38,8 @@ LEAF = 64
 PART_SHINGLES = 1_500_000
 #: A shingle in this share of a run's texts, and in three of them, is common.
 COMMON_SHARE = 0.001
+#: Most keys named as frequent at a time; they go to every task.
+FREQUENT_KEYS = 1_000_000
 
 
 def shingles(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,9 +99,12 @@ def held(values: np.ndarray, in_sorted: np.ndarray) -> np.ndarray:
     return in_sorted[np.minimum(np.searchsorted(in_sorted, values), len(in_sorted) - 1)] == values
 
 
-def set_keys(docs: DataFrame, key: str, text: str, width: int, percent: int) -> DataFrame:
-    """``key``, ``n_shingles``, and ``keys``: the shingles of which linked sets share at least one."""
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text, width))
+def set_keys(docs: DataFrame, key: str, text: str, width: int, percent: int, common: np.ndarray) -> DataFrame:
+    """``id``, ``n_shingles``, and ``keys``: the shingles of which linked sets share at least one.
+
+    ``common`` are shingles to be chosen last.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(common)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -267,6 +273,25 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(compare_all, f"a {kind}, b {kind}")
 
 
+def families_of(sets: DataFrame, percent: int) -> DataFrame:
+    """``id``, ``family`` and ``parts`` of the texts that share a key with another.
+
+    ``parts`` is the number of pieces that a family is cut into for comparison.
+    """
+    keys = sets.where(F.col("id").isNotNull()).select("id", "n_shingles", F.explode("keys").alias("shingle"))
+    families = connected_components(shared_key_ties(keys, percent)).withColumnRenamed("component", "family")
+    weights = sets.select("id", "n_shingles").join(families, "id").groupBy("family").agg(F.sum("n_shingles").alias("weight"))
+    parts = F.ceil(F.col("weight") / PART_SHINGLES).cast("int").alias("parts")
+    return stored(families.join(weights.select("family", parts), "family"), "families")
+
+
+def frequent_keys(sets: DataFrame, ids: DataFrame) -> np.ndarray:
+    """The keys that most of the given texts share, at most ``FREQUENT_KEYS``."""
+    keys = sets.join(ids, "id").select(F.explode("keys").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
+    rows = keys.where("n >= 8").orderBy(F.desc("n"), "shingle").limit(FREQUENT_KEYS).select("shingle").toPandas()
+    return rows["shingle"].to_numpy(np.int64).view(np.uint64)
+
+
 def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
     """``key``, ``n_shingles`` and ``component_id``, the smallest key reachable by links, for every row.
 
@@ -274,19 +299,26 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     with a null key link with nothing and have a null component. Rows that repeat
     a key share its component.
     """
-    sets = stored(set_keys(docs, key, text, width, percent), "shingle_keys")
-    keys = sets.where(F.col("id").isNotNull()).select("id", "n_shingles", F.explode("keys").alias("shingle"))
-    families = connected_components(shared_key_ties(keys, percent)).withColumnRenamed("component", "family")
+    common = common_shingles(docs, text, width)
+    sets = all_sets = stored(set_keys(docs, key, text, width, percent, common), "shingle_keys")
+    families = families_of(sets, percent)
+    members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(families.select("id"), "id")
+    members = stored(members, "members")
+
+    # Passages that many texts quote tie unrelated ones into large families. With
+    # their shingles chosen last, most of these fall apart; families of true copies stay.
+    heavy, before = families.where("parts > 1").select("id"), math.inf
+    while 0 < (n_heavy := heavy.count()) < 0.7 * before:
+        common = np.union1d(common, frequent_keys(sets, heavy))
+        sets = stored(set_keys(members.join(heavy, "id"), "id", "text", width, percent, common), "shingle_keys")
+        families = families.where("parts = 1").unionByName(families_of(sets, percent))
+        heavy, before = families.where("parts > 1").select("id"), n_heavy
 
-    weights = sets.select("id", "n_shingles").join(families, "id").groupBy("family").agg(F.sum("n_shingles").alias("weight"))
-    parts = F.ceil(F.col("weight") / PART_SHINGLES).cast("int")
-    families = stored(families.join(weights.select("family", parts.alias("parts")), "family"), "families")
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(families, "id")
-    members = members.withColumn("meets", F.explode(meets)).withColumn("meeting", F.xxhash64("family", "meets"))
-    components = connected_components(verified_links(members, width, percent))
-    joined = sets.select("id", "n_shingles").join(components, "id", "left")
+    met = members.join(families, "id").withColumn("meets", F.explode(meets)).withColumn("meeting", F.xxhash64("family", "meets"))
+    components = connected_components(verified_links(met, width, percent))
+    joined = all_sets.select("id", "n_shingles").join(components, "id", "left")
     return joined.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 
 
