@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from possum.llm import secrets
 from possum.llm.decontamination import benchmark_leaks
+from possum.llm.fingerprints import compare_with_edits, likeness, written
 from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
 from possum.llm.segmentation import decode, segment
@@ -109,3 +110,16 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
     found = segment(docs.select("doc_id", "text", F.xxhash64(F.translate(F.coalesce("text", F.lit("")), "▁", " ")).alias("hash")), model, n_best=2)
     restored = F.xxhash64(decode(F.col("ids"), model)) == F.col("hash")
     return found.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids", restored.alias("restored"))
+
+
+def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprint of every document, and its likeness to an edited copy's and to another document's."""
+    found = compare_with_edits(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n_chars",
+        F.sha2("edited", 256).alias("edited_sha256"),
+        written(F.col("sketch")).alias("fingerprint"),
+        written(F.col("edited_sketch")).alias("edited_fingerprint"),
+        likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
+    )
