@@ -17,7 +17,7 @@ from possum.llm.decontamination import benchmark_leaks
 from possum.llm.fingerprints import compare_with_edits, likeness, written
 from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
-from possum.llm.segmentation import decode, segment
+from possum.llm.segmentation import segment
 from possum.llm.token_counts import count_tokens
 from possum.llm.url_filters import judge_urls
 from possum.sources.tables import read_table
@@ -106,10 +106,9 @@ def best_segmentations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A ``▁`` in a text stands for a space to the vocabulary and comes back as one.
     """
-    docs, model = read_table(spark, data_dir, "documents"), piece_model()
-    found = segment(docs.select("doc_id", "text", F.xxhash64(F.translate(F.coalesce("text", F.lit("")), "▁", " ")).alias("hash")), model, n_best=2)
-    restored = F.xxhash64(decode(F.col("ids"), model)) == F.col("hash")
-    return found.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids", restored.alias("restored"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = segment(docs, piece_model(), n_best=2)
+    return found.select("doc_id", "rank", "score", F.size("ids").alias("n_pieces"), "ids", "restored")
 
 
 def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

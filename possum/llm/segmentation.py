@@ -198,14 +198,18 @@ class Vocabulary:
         return found
 
 
-def segment(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 1, known_words: int = 400_000) -> DataFrame:
+NEW_COLUMNS = ("rank", "score", "ids", "restored")
+
+
+def segment(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 1, known_words: int = 250_000) -> DataFrame:
     """A row for each of the ``n_best`` segmentations of every text.
 
-    In place of the text come ``rank`` (1 is best), ``score`` and ``ids``; other
+    In place of the text come ``rank`` (1 is best), ``score``, ``ids`` and ``restored``,
+    whether decoding gives the text back (a ``▁`` in it counts as a space). Other
     columns stay, but for any with those names. Null and empty texts have one row without ids. Texts with
     fewer segmentations have fewer rows. ``known_words`` bounds memory only.
     """
-    others = [c for c in docs.columns if c not in (text, "rank", "score", "ids")]
+    others = [c for c in docs.columns if c not in (text, *NEW_COLUMNS)]
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, known = Vocabulary(model), {}
@@ -213,7 +217,8 @@ def segment(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 1,
             at = 0
             for run in byte_runs(batch.column(0), 1_000_000):
                 owner, rank, score, ids = [], [], [], []
-                texts = [vocabulary.strings(x) for x in run.to_pylist()]
+                whole = [(x or "").replace(SPACE, " ") for x in run.to_pylist()]
+                texts = [vocabulary.strings(x) for x in whole]
                 if len(known) > known_words:
                     known.clear()
                 known.update(vocabulary.solve(list({w for words in texts for w in words if w not in known})))
@@ -223,14 +228,16 @@ def segment(docs: DataFrame, model: bytes, text: str = "text", n_best: int = 1,
                     rank += range(1, len(found) + 1)
                     score += [s for s, _ in found]
                     ids += [i for _, i in found]
-                at += len(run)
                 ends = pa.array([0, *accumulate(len(i) // 4 for i in ids)], pa.int32())
                 values = pa.Array.from_buffers(pa.int32(), ends[-1].as_py(), [None, pa.py_buffer(b"".join(ids))])
+                back = vocabulary.decode(values.to_numpy(), ends.to_numpy())
+                restored = [text == whole[k - at] for k, text in zip(owner, back)]
+                at += len(run)
                 columns = [c.take(pa.array(owner, pa.int64())) for c in batch.columns[1:]]
-                columns += [pa.array(rank, pa.int32()), pa.array(score, pa.float64()), pa.ListArray.from_arrays(ends, values)]
-                yield pa.RecordBatch.from_arrays(columns, [*others, "rank", "score", "ids"])
+                columns += [pa.array(rank, pa.int32()), pa.array(score, pa.float64()), pa.ListArray.from_arrays(ends, values), pa.array(restored, pa.bool_())]
+                yield pa.RecordBatch.from_arrays(columns, [*others, *NEW_COLUMNS])
 
-    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others), "rank int, score double, ids array<int>"])
+    schema = ", ".join([*(f"`{c}` {docs.schema[c].dataType.simpleString()}" for c in others), "rank int, score double, ids array<int>, restored boolean"])
     return docs.select(text, *others).mapInArrow(search, schema)
 
 

@@ -45,9 +45,10 @@ def test_equals_all_segmentations(vocabulary):
 def test_round_trip_of_odd_texts(spark):
     docs = spark.createDataFrame([(i, t, 1.5) for i, t in enumerate(TEXTS)], "id int, text string, score double")
     found = segment(docs, piece_model(), n_best=3)
-    assert found.columns == ["id", "rank", "score", "ids"]
+    assert found.columns == ["id", "rank", "score", "ids", "restored"]
     rows = found.withColumn("back", decode(F.col("ids"), piece_model())).collect()
     assert {(r.id, r.back) for r in rows} == {(i, t or "") for i, t in enumerate(TEXTS)}
+    assert all(r.restored for r in rows)
     by_id = {i: [r.score for r in sorted(rows, key=lambda r: r["rank"]) if r.id == i] for i in range(len(TEXTS))}
     assert all(s == sorted(s, reverse=True) for s in by_id.values()) and len(by_id[0]) == 1 and len(by_id[10]) == 3
     assert spark.sql("select cast(null as array<int>) ids").select(decode(F.col("ids"), piece_model())).first()[0] is None
