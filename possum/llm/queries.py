@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from possum.llm import secrets
 from possum.llm.decontamination import benchmark_leaks
 from possum.llm.fingerprints import compare_with_edits, likeness, written
+from possum.llm.html_text import learn_blocks, main_text
 from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
 from possum.llm.segmentation import segment
@@ -122,3 +123,10 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
         likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"),
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every page as text, a block to a line."""
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    found = pages.select("page_id", "url", main_text(F.col("html"), learn_blocks()).alias("text"))
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
