@@ -18,6 +18,7 @@ from possum.llm.fingerprints import compare_with_edits, likeness, written
 from possum.llm.html_text import learn_blocks, main_text
 from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
+from possum.llm.repeats import remove_repeats
 from possum.llm.segmentation import segment
 from possum.llm.token_counts import count_tokens
 from possum.llm.url_filters import judge_urls
@@ -130,3 +131,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     found = pages.select("page_id", "url", main_text(F.col("html"), learn_blocks()).alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that stand elsewhere too."""
+    found = remove_repeats(read_table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

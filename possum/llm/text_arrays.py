@@ -62,7 +62,12 @@ class Texts:
     @classmethod
     def of(cls, texts: pa.Array) -> Texts:
         """Null texts become empty."""
-        filled = pc.fill_null(texts, "").cast(pa.large_string())
+        return cls.of_binary(pc.fill_null(texts, ""))
+
+    @classmethod
+    def of_binary(cls, texts: pa.Array) -> Texts:
+        """As ``of``, for arrays of bytes or text without nulls."""
+        filled = texts.cast(pa.large_binary())
         _, offsets, data = filled.buffers()
         bounds = np.frombuffer(offsets, np.int64)[filled.offset : filled.offset + len(filled) + 1]
         whole = np.frombuffer(data, np.uint8) if data is not None and data.size else np.zeros(0, np.uint8)
