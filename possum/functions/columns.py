@@ -87,8 +87,12 @@ def zero_if_null(x: Column | str) -> Column:
 
 
 def format_seconds(ts: Column | str) -> Column:
-    """Timestamp as ``yyyy-MM-dd HH:mm:ss`` text; fractions are dropped."""
-    return F.date_format(_col(ts), "yyyy-MM-dd HH:mm:ss")
+    """Zone-less timestamp as ``yyyy-MM-dd HH:mm:ss`` text; fractions are dropped.
+
+    The text comes from the value itself: ``date_format`` would pass through the
+    session's time zone and move times that its clock changes skip.
+    """
+    return F.substring(_col(ts).cast("timestamp_ntz").cast("string"), 1, 19)
 
 
 def format_money(x: Column | str) -> Column:

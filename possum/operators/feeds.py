@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from possum import schemas
 from possum.functions import cents_to_amount, clean_payment_method, combine_date_time, parse_offset_timestamp
-from possum.operators.joins import sized_broadcast
 
 
 @dataclass(frozen=True)
@@ -67,7 +66,13 @@ def vendor_aliases(catalog: DataFrame, vendor: str) -> DataFrame:
 
 
 def _lookup(catalog: DataFrame, vendor: str) -> DataFrame:
-    return sized_broadcast(vendor_aliases(catalog, vendor))
+    """One row per alias. An alias that names two items is an error, as it would multiply lines."""
+    ids = vendor_aliases(catalog, vendor).groupBy("_alias").agg(
+        F.min("master_item_id").alias("_low"), F.max("master_item_id").alias("_high")
+    )
+    clash = F.raise_error(F.concat(F.lit(f"{vendor} alias names two catalog items: "), F.col("_alias")))
+    return ids.select("_alias", F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+        F.when(F.col("_low").isNotNull(), clash)).alias("master_item_id"))
 
 
 def normalize_feed(raw: DataFrame, catalog: DataFrame, vendor: str, how: str = "left") -> DataFrame:

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from possum.operators.joins import sized_broadcast
+from possum.functions import format_seconds
 from possum.operators.staging_sql import FACT_WITH
 
 
 def _with_alias(fact: DataFrame, catalog: DataFrame, alias_column: str) -> DataFrame:
-    names = sized_broadcast(catalog.select("master_item_id", F.col(alias_column).alias("item_name")))
+    names = catalog.select("master_item_id", F.col(alias_column).alias("item_name"))
     return fact.join(names, "master_item_id", "inner")
 
 
@@ -27,7 +27,7 @@ def render_clover_layout(fact: DataFrame, catalog: DataFrame) -> DataFrame:
         "quantity",
         F.coalesce(F.col("payment_method"), F.lit("")).alias("payment_method"),
         F.col("transaction_ts").cast("date").alias("txn_date"),
-        F.date_format("transaction_ts", "HH:mm:ss").alias("txn_time"),
+        F.substring(format_seconds("transaction_ts"), 12, 8).alias("txn_time"),
     )
 
 
@@ -45,7 +45,7 @@ def render_toast_layout(fact: DataFrame, catalog: DataFrame) -> DataFrame:
     return _with_alias(fact, catalog, "toast_name").select(
         "transaction_id", "location_id", "item_name", "amount", "quantity",
         F.coalesce(F.col("payment_method"), F.lit("")).alias("payment_method"),
-        F.concat(F.date_format("transaction_ts", "yyyy-MM-dd HH:mm:ss"), F.lit("+00:00")).alias("transaction_ts"),
+        F.concat(format_seconds("transaction_ts"), F.lit("+00:00")).alias("transaction_ts"),
     )
 
 

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.functions import minus_interval, sales_date
-from possum.operators.joins import sized_broadcast
 from possum.operators.staging_sql import FACT_WITH
 
 
@@ -43,9 +42,9 @@ def daily_menu_sales(fact: DataFrame, locations: DataFrame, catalog: DataFrame)
             F.countDistinct("source_pos").alias("source_system_count"),
         )
     )
-    stores = sized_broadcast(locations.select("location_id", "location_name", "metro"))
-    items = sized_broadcast(catalog.select(
-        "master_item_id", F.col("category").alias("menu_category"), "base_price_usd"))
+    stores = locations.select("location_id", "location_name", "metro")
+    items = catalog.select(
+        "master_item_id", F.col("category").alias("menu_category"), "base_price_usd")
     return (
         daily.join(stores, "location_id", "inner")
         .join(items, "master_item_id", "inner")
@@ -75,17 +74,16 @@ def daily_sales_by_location(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_orders_by_location_day(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct order timestamps per store and UTC day, estimated.
+def approx_orders_by_location_day(fact: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Distinct order timestamps per store and UTC day, estimated within 5%.
 
-    HyperLogLog++ with a relative standard deviation of ``rsd`` (1% by
-    default, far inside a 5% bound); small groups are counted almost exactly
-    by its linear-counting range. Memory per group is fixed, however many
-    lines a store-day holds.
+    A HyperLogLog sketch per group. It keeps the values themselves while they
+    are few, so small groups are counted exactly, and its memory is bounded
+    however many lines a store-day holds.
     """
     return (
         fact.groupBy("location_id", sales_date("transaction_ts").alias("sales_date"))
-        .agg(F.approx_count_distinct("transaction_ts", rsd).cast("double").alias("approx_orders"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg(F.col("transaction_ts").cast("string"), log2_buckets)).cast("double").alias("approx_orders"))
     )
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from possum.functions import clean_payment_method
 from possum.operators.feeds import VENDOR_SPECS, union_feeds
-from possum.operators.joins import sized_broadcast
 from possum.operators.staging_sql import STAGED_CTE
 
 # Payment methods the staging table accepts, compared case-sensitively.
@@ -72,7 +71,7 @@ def orphan_location_lines(feeds: Mapping[str, DataFrame], locations: DataFrame)
     per_store = union_feeds(*parts).groupBy("source_pos", "location_id").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("amount").cast("decimal(18,2)").alias("amount")
     )
-    known = sized_broadcast(locations.select("location_id"))
+    known = locations.select("location_id")
     return per_store.join(known, "location_id", "left_anti").select("source_pos", "location_id", "lines", "amount")
 
 
@@ -151,7 +150,7 @@ def vendor_switch_locations(feeds: Mapping[str, DataFrame], locations: DataFrame
     )
     vendors = F.count(F.lit(1)).over(Window.partitionBy("location_id"))
     multi = per_vendor.withColumn("vendor_count", vendors).where(F.col("vendor_count") > 1)
-    current = sized_broadcast(locations.select("location_id", F.col("pos_system").alias("current_pos_system")))
+    current = locations.select("location_id", F.col("pos_system").alias("current_pos_system"))
     return multi.join(current, "location_id", "left").select(
         "location_id", "source_pos", "first_sales_date", "last_sales_date", "lines", "current_pos_system"
     )

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from possum.operators import baskets, feeds
+from possum.session import new_run_id
 from possum.sources.exports import export_csv, export_json_summary
 from possum.sources.tables import read_feeds, read_table, require_inputs, table_path
 
@@ -21,12 +22,13 @@ INPUTS = ("master_items", "clover_transactions", "square_transactions", "toast_t
 def run_basket_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
     """Build baskets and pair counts from ``data_dir``; export them under ``out_dir``.
 
-    Fails naming every missing input before reading. Writes
+    Fails naming every missing input before reading. Every run writes into a
+    folder of its own, ``run=<id>``, the newest last by name. Writes
     ``basket_pair_counts.csv`` (ordered by count descending, then item ids)
     and ``basket_summary.json``; returns their paths.
     """
     require_inputs(spark, [table_path(data_dir, n) for n in INPUTS])
-    out = out_dir.rstrip("/")
+    out = f"{out_dir.rstrip('/')}/run={new_run_id()}"
     lines = feeds.basket_lines(read_feeds(spark, data_dir), read_table(spark, data_dir, "master_items"))
     baskets.build_baskets(lines).write.mode("errorifexists").parquet(f"{out}/baskets")
     stored = spark.read.parquet(f"{out}/baskets")
@@ -41,4 +43,4 @@ def run_basket_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
 
 def exported_pair_counts(spark: SparkSession, path: str) -> DataFrame:
     """Read an exported pair-count CSV back with its declared types."""
-    return spark.read.schema("item_a string, item_b string, basket_count bigint").option("header", True).csv(path)
+    return spark.read.schema("item_a string, item_b string, basket_count bigint").option("header", True).option("escape", '"').csv(path)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.session import run_dir
+from possum.session import run_dir, stored
 from possum.sources import fs
 from possum.sources.tables import read_table, table_path
 from possum.streaming.job import EventStream
@@ -22,7 +22,7 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _routed(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     events = _events(spark, data_dir)
-    marks = routing.file_watermarks(events)
+    marks = stored(routing.file_watermarks(events), "watermarks")
     return marks, routing.route_events(events, marks)
 
 
@@ -96,7 +96,7 @@ def event_file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.event_file_row_counts(_events(spark, data_dir))
 
 
-def _stream(spark: SparkSession, data_dir: str) -> EventStream:
+def event_stream(spark: SparkSession, data_dir: str) -> EventStream:
     """The stream over the event table: a folder of Parquet files is streamed
     file by file; a single Parquet file is picked out of its folder by name."""
     path = table_path(data_dir, "pos_events")
@@ -107,12 +107,12 @@ def _stream(spark: SparkSession, data_dir: str) -> EventStream:
 
 def sales_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the Structured Streaming job over the event table; return its accepted sink."""
-    return _stream(spark, data_dir).run().accepted()
+    return event_stream(spark, data_dir).run().accepted()
 
 
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream, then discard its state and reprocess every file; return the replay's summary."""
-    return _stream(spark, data_dir).run().replay().summary()
+    return event_stream(spark, data_dir).run().replay().summary()
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from possum.session import new_run_id
 from possum.sources import fs
 
 
 def _single_file(df: DataFrame, path: str, fmt: str, **options) -> str:
     spark = df.sparkSession
-    tmp = f"{path}.__writing"
+    tmp = f"{path}.writing-{new_run_id()}"
     writer = df.coalesce(1).write.mode("errorifexists")
     for k, v in options.items():
         writer = writer.option(k, v)
@@ -32,7 +33,7 @@ def _single_file(df: DataFrame, path: str, fmt: str, **options) -> str:
 def export_csv(df: DataFrame, path: str, order_by: list) -> str:
     """One CSV file with a header, rows in ``order_by`` order, text kept as is."""
     return _single_file(df.orderBy(*order_by), path, "csv", header=True, ignoreLeadingWhiteSpace=False,
-                        ignoreTrailingWhiteSpace=False, emptyValue="")
+                        ignoreTrailingWhiteSpace=False, emptyValue="", escape='"')
 
 
 def export_json_summary(df: DataFrame, path: str) -> str:

@@ -53,7 +53,7 @@ def load_csv_positional(spark: SparkSession, path: str, schema: T.StructType) ->
     require_inputs(spark, [path])
     return (
         spark.read.schema(schema)
-        .option("header", True)
+        .option("header", True).option("escape", '"')
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -70,7 +70,7 @@ def load_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     """
     require_inputs(spark, [path])
     raw = (
-        spark.read.option("header", True)
+        spark.read.option("header", True).option("escape", '"')
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False)
@@ -86,7 +86,7 @@ def load_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
 def scan_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Untyped scan of CSV files, after checking that all of them exist."""
     require_inputs(spark, paths)
-    return spark.read.option("header", True).csv(paths)
+    return spark.read.option("header", True).option("escape", '"').csv(paths)
 
 
 def stamp_loaded_at(df: DataFrame, at=None) -> DataFrame:

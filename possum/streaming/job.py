@@ -10,8 +10,7 @@ high-water mark of earlier batches:
   path);
 * rows are routed by their file's watermark; the first accepted and the
   first late row per event id go to two sinks, each de-duplicated against
-  its own history (an anti-join on the key column only; for a batch of
-  bounded size its ids are broadcast into the history scan first);
+  its own history (an anti-join on the key column only);
 * one ledger row per file is appended last, with its counts and watermark.
 
 Every sink is written to a ``batch_id=N`` folder with overwrite, so a batch
@@ -34,10 +33,6 @@ from possum.streaming import routing
 
 SINKS = ("accepted", "late", "ledger")
 
-# A micro-batch of at most this many rows has its event ids broadcast to the
-# scan of the sink history during de-duplication.
-MAX_BROADCAST_IDS = 5_000_000
-
 
 class EventStream:
     """One generation of the stream's state and sinks below ``root``."""
@@ -68,8 +63,10 @@ class EventStream:
 
     # -- reading the sinks ----------------------------------------------------
     def _committed_batches(self, before: int | None = None) -> list[int]:
-        ids = sorted(int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, self._sink("ledger"))
-                     if n.startswith("batch_id="))
+        """Batches whose ledger was written to the end; one in progress does not count."""
+        ledger = self._sink("ledger")
+        ids = sorted(int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, ledger)
+                     if n.startswith("batch_id=") and fs.exists(self.spark, f"{ledger}/{n}/_SUCCESS"))
         return [i for i in ids if before is None or i < before]
 
     def _read_sink(self, name: str, before: int | None = None) -> DataFrame | None:
@@ -128,7 +125,7 @@ class EventStream:
         if self.file_format == "csv":
             no_file = ",".join(f"{f.name} {f.dataType.simpleString()}" for f in POS_EVENTS.fields
                                if f.name != "source_file")
-            df = reader.schema(no_file).option("header", True).option("mode", "FAILFAST").csv(self.source_dir)
+            df = reader.schema(no_file).option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(self.source_dir)
             return df.select(*[c for c in EVENT_COLUMNS if c != "source_file"],
                              F.col("_metadata.file_name").alias("source_file"))
         df = reader.schema(POS_EVENTS).format(self.file_format).load(self.source_dir)
@@ -147,34 +144,26 @@ class EventStream:
             prior_high = done.agg(F.max("max_event_ts")).scalar()
         rows = rows.persist()
         try:
-            small_batch = rows.count() <= MAX_BROADCAST_IDS
-            def materialize(tagged: DataFrame) -> DataFrame:
-                path = f"{self.base}/work/file_ranges/batch_id={batch_id}"
-                tagged.write.mode("overwrite").parquet(path)
+            def materialize(table: DataFrame, name: str = "file_ranges") -> DataFrame:
+                path = f"{self.base}/work/{name}/batch_id={batch_id}"
+                table.write.mode("overwrite").parquet(path)
                 return self.spark.read.parquet(path)
 
-            marks = routing.file_watermarks(rows, self.lateness, prior_high, materialize=materialize).persist()
+            marks = routing.file_watermarks(rows, self.lateness, prior_high, materialize=materialize)
+            marks = materialize(marks, "watermarks")
             routed = routing.route_events(rows, marks)
             accepted = routing.accepted_events(routed)
             late = routing.late_events(routed)
             for name, df in (("accepted", accepted), ("late", late)):
                 history = self._read_sink(name, before=batch_id)
                 if history is not None:
-                    seen = history.select("event_id")
-                    if small_batch:
-                        # The batch's ids (counted above) are broadcast to the
-                        # history scan, so only matching ids leave each task
-                        # and the history is never shuffled.
-                        ids = F.broadcast(df.select("event_id"))
-                        seen = seen.join(ids, "event_id", "left_semi")
-                    df = df.join(seen, "event_id", "left_anti")
+                    df = df.join(history.select("event_id"), "event_id", "left_anti")
                 df.write.mode("overwrite").parquet(f"{self._sink(name)}/batch_id={batch_id}")
             ledger = routing.file_ledger(routed).join(marks, "file_name", "inner").select(
                 "file_name", "processed_at", "accepted_events", "late_events",
                 "batch_max_event_ts", "max_event_ts", "watermark_ts",
             )
             ledger.write.mode("overwrite").parquet(f"{self._sink('ledger')}/batch_id={batch_id}")
-            marks.unpersist()
         finally:
             rows.unpersist()
 
@@ -235,6 +224,6 @@ def export_stream_outputs(stream: "EventStream", out_dir: str) -> dict[str, str]
 def read_window_export(spark: SparkSession, path: str) -> DataFrame:
     """Parse a window export back into typed window rows."""
     text = spark.read.schema("window_start string, location_id bigint, event_count int, gross_sales_usd string") \
-        .option("header", True).csv(path)
+        .option("header", True).option("escape", '"').csv(path)
     return text.select(F.col("window_start").cast("timestamp_ntz").alias("window_start"), "location_id",
                        "event_count", F.col("gross_sales_usd").cast("decimal(12,2)").alias("gross_sales_usd"))

@@ -25,7 +25,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.functions import format_money, format_seconds, minus_interval, zero_if_null
-from possum.operators.joins import sized_broadcast
 from possum.session import checkpointed
 from possum.schemas import EVENT_COLUMNS
 
@@ -89,10 +88,11 @@ def file_watermarks(events: DataFrame, lateness_minutes: int = LATENESS_MINUTES,
 def route_events(events: DataFrame, marks: DataFrame) -> DataFrame:
     """Every row with its file's ``watermark_ts`` and ``routed`` ('accepted' or 'late').
 
-    One row per input row, repeats included. The watermark table has one row
-    per file and is broadcast after a size check.
+    One row per input row, repeats included. ``marks`` has one row per file.
+    Read from storage, its size is known, so that Spark sends it to the events
+    instead of shuffling them by file.
     """
-    wm = sized_broadcast(marks.select(F.col("file_name").alias("source_file"), "watermark_ts"))
+    wm = marks.select(F.col("file_name").alias("source_file"), "watermark_ts")
     return events.join(wm, "source_file", "inner").select(
         *EVENT_COLUMNS, "watermark_ts",
         F.when(F.col("event_ts") < F.col("watermark_ts"), F.lit("late")).otherwise(F.lit("accepted")).alias("routed"),
