@@ -302,21 +302,23 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     common = common_shingles(docs, text, width)
     sets = all_sets = stored(set_keys(docs, key, text, width, percent, common), "shingle_keys")
     families = families_of(sets, percent)
-    members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(families.select("id"), "id")
-    members = stored(members, "members")
 
     # Passages that many texts quote tie unrelated ones into large families. With
     # their shingles chosen last, most of these fall apart; families of true copies stay.
     heavy, before = families.where("parts > 1").select("id"), math.inf
     while 0 < (n_heavy := heavy.count()) < 0.7 * before:
         common = np.union1d(common, frequent_keys(sets, heavy))
-        sets = stored(set_keys(members.join(heavy, "id"), "id", "text", width, percent, common), "shingle_keys")
+        # A second reading of all texts moves less than a join of the heavy ones' texts.
+        chosen = set_keys(docs, key, text, width, percent, common)
+        sets = stored(chosen.join(heavy, "id", "left_semi"), "shingle_keys")
         families = families.where("parts = 1").unionByName(families_of(sets, percent))
         heavy, before = families.where("parts > 1").select("id"), n_heavy
 
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
     meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
-    met = members.join(families, "id").withColumn("meets", F.explode(meets)).withColumn("meeting", F.xxhash64("family", "meets"))
+    # Families grow with the corpus, so they are not to be broadcast, however few they are.
+    members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(families.hint("merge"), "id")
+    met = members.withColumn("meets", F.explode(meets)).withColumn("meeting", F.xxhash64("family", "meets"))
     components = connected_components(verified_links(met, width, percent))
     joined = all_sets.select("id", "n_shingles").join(components, "id", "left")
     return joined.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
