@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from possum.llm.storage import stored
+from possum.session import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:

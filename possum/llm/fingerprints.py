@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.llm.decontamination import words
-from possum.llm.storage import stored
+from possum.session import stored
 
 #: One in so many hashes is kept.
 SCALE = 8

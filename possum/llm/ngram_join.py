@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from possum.llm.components import connected_components
-from possum.llm.storage import stored
 from possum.llm.text_arrays import IS_SPACE, LOWER, Texts, byte_runs, mixed
+from possum.session import stored
 
 RUN_BYTES = 4_000_000
 GROUPS = 128
