@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import itertools
 from collections import Counter
 from decimal import Decimal
@@ -20,8 +21,8 @@ EVENT_SCHEMA = ("event_id string, source_pos string, location_id bigint, master_
                 "amount_usd decimal(12,2), event_ts timestamp_ntz, arrival_ts timestamp_ntz, source_file string")
 
 
-def test_approx_orders_within_five_percent(spark, sf_mid):
-    fact = batch.fact_lines(spark, sf_mid)
+def test_approx_orders_within_five_percent(spark, data_root):
+    fact = batch.fact_lines(spark, os.path.join(data_root, "sf0.1"))
     exact = marts.daily_sales_by_location(fact).select("location_id", "sales_date", "approx_orders")
     approx = marts.approx_orders_by_location_day(fact).withColumnRenamed("approx_orders", "estimate")
     joined = exact.join(approx, ["location_id", "sales_date"], "full_outer")
