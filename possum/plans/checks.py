@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import feeds, layouts, quality, runlog
+from possum.operators import feeds, followups, layouts, quality, runlog
 from possum.plans.batch import fact_lines, staged_lines
 from possum.sources.tables import read_feeds, read_table
 
@@ -34,6 +34,16 @@ def orphan_location_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_location_lines(read_feeds(spark, data_dir), read_table(spark, data_dir, "locations"))
 
 
+def store_reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a listed store delivered no lines."""
+    return followups.store_reporting_gaps(read_feeds(spark, data_dir), read_table(spark, data_dir, "locations"))
+
+
+def suggest_item_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog items with the name closest to each unmatched one."""
+    return followups.suggest_item_matches(unmatched_item_lines(spark, data_dir), read_table(spark, data_dir, "master_items"))
+
+
 def vendor_switch_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stores seen in more than one vendor's feed, with dates per vendor."""
     return quality.vendor_switch_locations(read_feeds(spark, data_dir), read_table(spark, data_dir, "locations"))

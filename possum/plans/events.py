@@ -56,6 +56,12 @@ def sales_15min_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.sales_by_window(accepted_sales_events(spark, data_dir))
 
 
+def restate_late_window_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the window sales with late events added, as a table of their own, and return it."""
+    routed = _routed(spark, data_dir)[1]
+    return stored(routing.restated_windows(routing.accepted_events(routed), routing.late_events(routed)), "restated_windows")
+
+
 def stream_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest event time and current watermark after the last file."""
     return routing.stream_state(routing.file_watermarks(_events(spark, data_dir)))

@@ -142,6 +142,25 @@ def sales_by_window(accepted: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame
     )
 
 
+def restated_windows(accepted: DataFrame, late: DataFrame) -> DataFrame:
+    """Window sales as streamed, what late events add, and both together.
+
+    A late event that was also accepted counts once, as accepted.
+    """
+    missed = late.join(accepted.select("event_id"), "event_id", "left_anti")
+    streamed, backfilled = ~F.col("_late"), F.col("_late")
+    rows = accepted.select("event_ts", "location_id", "amount_usd", F.lit(False).alias("_late")).unionByName(
+        missed.select("event_ts", "location_id", "amount_usd", F.lit(True).alias("_late"))
+    )
+    count = lambda own: F.count_if(own).cast("bigint")
+    sales = lambda own: F.coalesce(F.sum(F.when(own, F.col("amount_usd"))), F.lit(0)).cast("decimal(12,2)")
+    return rows.groupBy(F.window("event_ts", WINDOW_WIDTH).start.alias("window_start"), "location_id").agg(
+        count(streamed).alias("streamed_events"), sales(streamed).alias("streamed_sales_usd"),
+        count(backfilled).alias("backfilled_events"), sales(backfilled).alias("backfilled_sales_usd"),
+        F.count(F.lit(1)).alias("restated_events"), F.sum("amount_usd").cast("decimal(12,2)").alias("restated_sales_usd"),
+    )
+
+
 def stream_state(high: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -> DataFrame:
     """Key/value rows of the latest event time and current watermark.
 
@@ -324,3 +343,19 @@ def arrival_delay_profile(routed: DataFrame, accuracy: int = 10_000) -> DataFram
         F.col("q")[0].alias("p50_delay_seconds"), F.col("q")[1].alias("p90_delay_seconds"),
         F.col("q")[2].alias("p99_delay_seconds"), "max_delay_seconds",
     )
+
+
+RESTATE_LATE_WINDOW_SALES_SQL = f"""
+WITH acc AS ({SALES_EVENT_STREAM_SQL}), late AS ({LATE_SALES_EVENTS_SQL}),
+both_kinds AS (
+  SELECT event_ts, location_id, amount_usd, 0 AS late FROM acc
+  UNION ALL SELECT event_ts, location_id, amount_usd, 1 FROM late WHERE event_id NOT IN (SELECT event_id FROM acc)
+)
+SELECT time_bucket(INTERVAL 15 MINUTE, event_ts) AS window_start, location_id,
+       COUNT(*) FILTER (late = 0) AS streamed_events,
+       CAST(COALESCE(SUM(amount_usd) FILTER (late = 0), 0) AS DECIMAL(12,2)) AS streamed_sales_usd,
+       COUNT(*) FILTER (late = 1) AS backfilled_events,
+       CAST(COALESCE(SUM(amount_usd) FILTER (late = 1), 0) AS DECIMAL(12,2)) AS backfilled_sales_usd,
+       COUNT(*) AS restated_events, CAST(SUM(amount_usd) AS DECIMAL(12,2)) AS restated_sales_usd
+FROM both_kinds GROUP BY 1, 2
+"""

@@ -5,14 +5,17 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from possum.operators import feeds, layouts, quality, runlog
-from possum.plans import checks
+from possum.operators import feeds, followups, layouts, quality, runlog
+from possum.plans import checks, events
 from possum.plans.batch import fact_lines
 from possum.sources.tables import read_table
+from possum.streaming import routing
 from tests.oracle import assert_matches_sql
 
 CASES = [
     (checks.unmatched_item_lines, quality.UNMATCHED_ITEM_LINES_SQL),
+    (checks.store_reporting_gaps, followups.STORE_REPORTING_GAPS_SQL),
+    (events.restate_late_window_sales, routing.RESTATE_LATE_WINDOW_SALES_SQL),
     (checks.catalog_alias_conflicts, quality.CATALOG_ALIAS_CONFLICTS_SQL),
     (checks.staged_duplicate_ids, quality.STAGED_DUPLICATE_IDS_SQL),
     (checks.unexpected_payment_methods, quality.UNEXPECTED_PAYMENT_METHODS_SQL),
@@ -71,3 +74,29 @@ def test_rendered_layout_normalizes_back_to_fact(spark, sf_small, vendor):
     cols = expected.columns
     assert back.select(cols).exceptAll(expected).count() == 0
     assert expected.exceptAll(back.select(cols)).count() == 0
+
+
+def edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_suggestions_equal_a_comparison_in_python(spark, sf_mid):
+    items = read_table(spark, sf_mid, "master_items").collect()
+    aliases = {(name.strip().lower(), r.master_item_id) for r in items for name in (r.clover_name, r.square_name, r.toast_name)}
+    rows = checks.suggest_item_matches(spark, sf_mid).collect()
+    assert len(rows) == checks.unmatched_item_lines(spark, sf_mid).count() > 0
+    for r in rows:
+        found = [(edits(r.source_item_name.strip().lower(), name), item) for name, item in aliases]
+        least = min(found)[0]
+        assert (r.distance, r.suggested_items) == (least, sorted({i for d, i in found if d == least}))
+
+
+def test_suggestions_without_a_catalog(spark, sf_small):
+    catalog = read_table(spark, sf_small, "master_items").limit(0)
+    row = followups.suggest_item_matches(checks.unmatched_item_lines(spark, sf_small).limit(1), catalog).first()
+    assert row.distance is None and row.suggested_items == []
