@@ -32,6 +32,8 @@ from possum.llm.text_arrays import IS_SPACE, LOWER, Texts, byte_runs, mixed
 from possum.session import stored
 
 RUN_BYTES = 4_000_000
+#: Choosing keys sorts every shingle several ways, so it takes fewer texts at a time.
+KEY_RUN_BYTES = 1_500_000
 GROUPS = 128
 LEAF = 64
 #: Shingles of the texts that meet in one task, at most about twice this.
@@ -109,7 +111,7 @@ def set_keys(docs: DataFrame, key: str, text: str, width: int, percent: int, com
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for run in byte_runs(batch.column(1), RUN_BYTES):
+            for run in byte_runs(batch.column(1), KEY_RUN_BYTES):
                 owner, hashes, letters = shingles(Texts.of(run), width)
                 size = np.bincount(owner, minlength=len(run))
                 order = np.lexsort((hashes, -letters, held(hashes, common.value), owner))
