@@ -12,8 +12,9 @@ shingles. No link is lost:
    a node's largest coordinates bound it for all points below. Only pairs that
    pass are compared shingle by shingle.
 
-A family too large for one task is cut into parts, and every two parts meet in a
-task of their own.
+Texts with equal sets link with the first of them, which alone is compared with
+others. A family too large for one task is cut into parts, and every two parts meet
+in a task of their own.
 """
 
 from __future__ import annotations
@@ -38,6 +39,8 @@ GROUPS = 128
 LEAF = 64
 #: Shingles of the texts that meet in one task, at most about twice this.
 PART_SHINGLES = 1_500_000
+#: A text's counts by hash group take as much memory as so many shingles.
+TEXT_SHINGLES = 32
 #: A shingle in this share of a run's texts, and in three of them, is common.
 COMMON_SHARE = 0.001
 #: Most keys named as frequent at a time; they go to every task.
@@ -102,9 +105,9 @@ def held(values: np.ndarray, in_sorted: np.ndarray) -> np.ndarray:
 
 
 def set_keys(docs: DataFrame, key: str, text: str, width: int, percent: int, common: np.ndarray) -> DataFrame:
-    """``id``, ``n_shingles``, and ``keys``: the shingles of which linked sets share at least one.
+    """``id``, ``n_shingles``, ``digest``, and ``keys``: the shingles of which linked sets share at least one.
 
-    ``common`` are shingles to be chosen last.
+    Equal sets have equal digests. ``common`` are shingles to be chosen last.
     """
     common = docs.sparkSession.sparkContext.broadcast(common)
 
@@ -114,16 +117,19 @@ def set_keys(docs: DataFrame, key: str, text: str, width: int, percent: int, com
             for run in byte_runs(batch.column(1), KEY_RUN_BYTES):
                 owner, hashes, letters = shingles(Texts.of(run), width)
                 size = np.bincount(owner, minlength=len(run))
+                sums, ends = np.append(np.uint64(0), np.cumsum(hashes)), np.cumsum(size)
+                digest = sums[ends] - sums[ends - size]
                 order = np.lexsort((hashes, -letters, held(hashes, common.value), owner))
-                place = np.arange(len(order)) - (np.cumsum(size) - size)[owner]
+                place = np.arange(len(order)) - (ends - size)[owner]
                 n_keys = np.where(size > 0, size + (-percent * size) // 100 + 1, 0)
                 kept = hashes[order][place < n_keys[owner]]
                 keys = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(n_keys)]), pa.int32()), pa.array(kept.view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(run)), pa.array(size), keys], ["id", "n_shingles", "keys"])
+                columns = [batch.column(0).slice(at, len(run)), pa.array(size), pa.array(digest.view(np.int64)), keys]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "n_shingles", "digest", "keys"])
                 at += len(run)
 
     kind = docs.schema[key].dataType.simpleString()
-    return docs.select(key, text).mapInArrow(choose, f"id {kind}, n_shingles long, keys array<long>")
+    return docs.select(key, text).mapInArrow(choose, f"id {kind}, n_shingles long, digest long, keys array<long>")
 
 
 class CountTree:
@@ -275,14 +281,24 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
     return dealt.mapInArrow(compare_all, f"a {kind}, b {kind}")
 
 
-def families_of(sets: DataFrame, percent: int) -> DataFrame:
-    """``id``, ``family`` and ``parts`` of the texts that share a key with another.
+def first_of_equal(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The smallest ``id`` of each different set, and pairs ``a``, ``b`` that connect all ids of equal sets."""
+    known = sets.where("id is not null and n_shingles > 0")
+    firsts = known.groupBy("digest", "n_shingles").agg(F.min("id").alias("id")).select("id").distinct()
+    ties = shared_key_ties(known.select(F.col("digest").alias("shingle"), "n_shingles", "id"), 100)
+    return stored(firsts, "different_sets"), ties.where("a != b")
+
+
+def families_of(sets: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """``id``, ``family`` and ``parts`` of the ``compared`` ids that share a key with another of them.
 
     ``parts`` is the number of pieces that a family is cut into for comparison.
     """
     keys = sets.where(F.col("id").isNotNull()).select("id", "n_shingles", F.explode("keys").alias("shingle"))
     families = connected_components(shared_key_ties(keys, percent)).withColumnRenamed("component", "family")
-    weights = sets.select("id", "n_shingles").join(families, "id").groupBy("family").agg(F.sum("n_shingles").alias("weight"))
+    families = families.join(compared, "id", "left_semi")
+    weight = F.sum(F.col("n_shingles") + TEXT_SHINGLES).alias("weight")
+    weights = sets.select("id", "n_shingles").join(families, "id").groupBy("family").agg(weight, F.count("*").alias("n")).where("n > 1")
     parts = F.ceil(F.col("weight") / PART_SHINGLES).cast("int").alias("parts")
     return stored(families.join(weights.select("family", parts), "family"), "families")
 
@@ -303,7 +319,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     """
     common = common_shingles(docs, text, width)
     sets = all_sets = stored(set_keys(docs, key, text, width, percent, common), "shingle_keys")
-    families = families_of(sets, percent)
+    compared, copies = first_of_equal(sets)
+    families = families_of(sets, compared, percent)
 
     # Passages that many texts quote tie unrelated ones into large families. With
     # their shingles chosen last, most of these fall apart; families of true copies stay.
@@ -313,7 +330,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         # A second reading of all texts moves less than a join of the heavy ones' texts.
         chosen = set_keys(docs, key, text, width, percent, common)
         sets = stored(chosen.join(heavy, "id", "left_semi"), "shingle_keys")
-        families = families.where("parts = 1").unionByName(families_of(sets, percent))
+        families = families.where("parts = 1").unionByName(families_of(sets, compared, percent))
         heavy, before = families.where("parts > 1").select("id"), n_heavy
 
     own = F.pmod(F.xxhash64("id"), "parts").cast("int")
@@ -321,7 +338,7 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     # Families grow with the corpus, so they are not to be broadcast, however few they are.
     members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(families.hint("merge"), "id")
     met = members.withColumn("meets", F.explode(meets)).withColumn("meeting", F.xxhash64("family", "meets"))
-    components = connected_components(verified_links(met, width, percent))
+    components = connected_components(verified_links(met, width, percent).unionAll(copies))
     joined = all_sets.select("id", "n_shingles").join(components, "id", "left")
     return joined.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))
 

@@ -9,7 +9,7 @@ import pytest
 
 from possum.llm import ngram_join
 from possum.llm.components import connected_components
-from possum.llm.ngram_join import CountTree, keep_one_of_each, linked_groups, shared_key_ties, shingles, similar_groups
+from possum.llm.ngram_join import CountTree, families_of, keep_one_of_each, linked_groups, shared_key_ties, shingles, similar_groups
 from possum.llm.text_arrays import Texts
 
 
@@ -60,6 +60,23 @@ def test_equals_all_pairs(spark, monkeypatch, width, percent, part):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == expected and len(got) == len(rows)
 
 
+def test_equal_sets_are_compared_once(spark, monkeypatch):
+    met = []
+    monkeypatch.setattr(ngram_join, "verified_links", lambda members, *a, f=ngram_join.verified_links: met.append(members.count()) or f(members, *a))
+    line = " ".join(f"w{i}" for i in range(60))
+    texts = ["one two", "One  TWO"] * 1000 + [line] * 500 + [line + " more"] * 500 + ["alone"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
+    got = {r.doc_id: r.component_id for r in similar_groups(docs).collect()}
+    assert got == {i: 0 if i < 2000 else 2000 if i < 3000 else i for i in range(len(texts))}
+    assert met == [2]
+
+
+def test_parts_follow_the_number_of_texts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART_SHINGLES", 10_000)
+    sets = spark.createDataFrame([(i, 1, [7]) for i in range(1000)], "id long, n_shingles long, keys array<long>")
+    assert {r.parts for r in families_of(sets, sets.select("id"), 80).collect()} == {4}
+
+
 def test_one_of_each_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(7, text, "a"), (3, text + " more", "b"), (9, "other", "c"), (None, text, "d"), (1, None, "e"), (2, None, "f")], "doc_id long, text string, id string")
