@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from possum.llm.decontamination import words
 from possum.session import stored
 
-#: One in so many hashes is kept.
-SCALE = 8
+#: One in so many hashes is kept. A short text has few, and with fewer left its likeness is lost.
+SCALE = 2
 
 
 def with_sketch(rows: DataFrame, text: str, name: str, width: int = 3, scale: int = SCALE) -> DataFrame:
@@ -73,12 +73,13 @@ def compare_with_edits(docs: DataFrame, key: str = "doc_id", text: str = "text")
     ``sketch``, ``edited_sketch``, ``next_sketch``. Null texts count as empty.
     """
     rows = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sketched = with_sketch(rows, "text", "sketch")
-    order = next_lower(rows.select("id", F.floor(F.length("text") / 2).cast("int").alias("half")), "id")
-    after = sketched.join(order.withColumnRenamed("id", "before"), F.col("id") == F.col("next"))
-    after = after.select("before", F.substring("text", F.lit(1), F.col("half")).alias("begin"), F.col("sketch").alias("next_sketch"))
-    both = sketched.join(after, F.col("id") == F.col("before"))
-    n_chars = F.length("text")
-    kept = F.substring("text", F.lit(1), (n_chars - F.floor(n_chars / 2)).cast("int"))
-    both = both.select(F.col("id").alias(key), n_chars.cast("bigint").alias("n_chars"), F.concat(kept, "begin").alias("edited"), "sketch", "next_sketch")
-    return with_sketch(both, "edited", "edited_sketch")
+    order = next_lower(rows.select("id"), "id").withColumnRenamed("id", "before")
+    after = rows.join(order, F.col("id") == F.col("next")).select("before", F.col("text").alias("next_text"))
+    half = F.floor(F.length("text") / 2).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half), F.substring("next_text", F.lit(1), half))
+    # Texts take less room in a shuffle than their sketches, so those are made after the joins.
+    both = rows.join(after, F.col("id") == F.col("before")).withColumn("edited", edited)
+    for name, sketch in (("text", "sketch"), ("edited", "edited_sketch"), ("next_text", "next_sketch")):
+        both = with_sketch(both, name, sketch)
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return both.select(F.col("id").alias(key), n_chars, "edited", "sketch", "edited_sketch", "next_sketch")

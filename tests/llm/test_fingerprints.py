@@ -34,6 +34,21 @@ def test_edits_and_likeness(spark):
     assert got[8].sketch == got[9].sketch != [] and got[5].sketch == got[7].sketch == []
 
 
+def test_short_texts_keep_their_likeness(spark):
+    draw = random.Random(5)
+    pairs = []
+    for _ in range(400):
+        text = [f"w{draw.randrange(10**6)}" for _ in range(draw.randint(30, 90))]
+        at = draw.randrange(len(text))
+        pairs.append((" ".join(text), " ".join([*text[:at], "other", *text[at + 1 :]])))
+    rows = with_sketch(with_sketch(spark.createDataFrame(pairs, "a string, b string"), "a", "x"), "b", "y")
+    errors = []
+    for row in rows.select("a", "b", likeness(F.col("x"), F.col("y")).alias("near")).collect():
+        a, b = shingle_set(row.a), shingle_set(row.b)
+        errors.append(abs(row.near - len(a & b) / len(a | b)))
+    assert sum(errors) / len(errors) < 0.05 and max(errors) < 0.3
+
+
 def test_a_short_text_in_a_long_one(spark):
     long = " ".join(f"w{i}" for i in range(20_000))
     part = " ".join(f"w{i}" for i in range(7000, 8000))
