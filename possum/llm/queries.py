@@ -19,9 +19,11 @@ from possum.llm.html_text import learn_blocks, main_text
 from possum.llm.ngram_join import similar_groups
 from possum.llm.quality import learn_quality, quality_score
 from possum.llm.repeats import remove_repeats
+from possum.llm.resampling import resample
 from possum.llm.segmentation import segment
 from possum.llm.token_counts import count_tokens
 from possum.llm.url_filters import judge_urls
+from possum.llm.vector_groups import vector_groups
 from possum.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -137,3 +139,13 @@ def repeats_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that stand elsewhere too."""
     found = remove_repeats(read_table(spark, data_dir, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of all documents, drawn by how much they look like the benchmark."""
+    return resample(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of embeddings whose cosine is 0.9 or more, and the one of each to keep."""
+    return vector_groups(read_table(spark, data_dir, "embeddings"), "vec_id", "embedding")
