@@ -136,7 +136,8 @@ def count_links(members: DataFrame, least: float) -> DataFrame:
         found = np.concatenate([ids[asks], ids[~asks][inner[~asks]]]), np.concatenate([links.sum(axis=1), of_all])
         return pa.table({"id": found[0], "n_links": found[1].astype(np.int64)})
 
-    others = outer_side.unionByName(all_side).groupBy("component", "i", "j").applyInArrow(compare, "id long, n_links long")
+    blocks_apart = outer_side.unionByName(all_side).repartition("component", "i", "j")  # else large groups stay whole
+    others = blocks_apart.groupBy("component", "i", "j").applyInArrow(compare, "id long, n_links long")
     return inner.unionByName(others).groupBy("id").agg(F.sum("n_links").alias("n_links"))
 
 
