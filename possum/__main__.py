@@ -2,7 +2,8 @@
 
     build    DATA_DIR WAREHOUSE [--csv]             nine-step build with run log
     stream   SOURCE_DIR STATE_DIR [--csv] [--glob G] [--exports DIR] [--replay]
-    baskets  DATA_DIR OUT_DIR                       basket pair export job
+    baskets  DATA_DIR OUT_DIR [--csv] [--expected-pairs CSV] [--expected-summary JSON]
+                                                    basket pair export job; exit 1 if results differ from expected ones
     report   DATA_DIR MANIFEST_JSON                 every contract check, then exit 1 if any failed
 
 The Spark session comes from the environment (``spark-submit`` settings or
@@ -41,11 +42,25 @@ def _stream(spark, args) -> int:
 
 
 def _baskets(spark, args) -> int:
-    from possum.plans.basket_job import run_basket_job
+    from possum.plans.basket_job import pair_differences, run_basket_job, summary_differences
+    from possum.sources.exports import export_csv
+    from possum.sources.tables import scan_csv_strings
 
-    for name, path in run_basket_job(spark, args.data_dir, args.out_dir).items():
+    files = run_basket_job(spark, args.data_dir, args.out_dir, "csv" if args.csv else "parquet")
+    for name, path in files.items():
         print(f"{name}: {path}")
-    return 0
+    failed = False
+    if args.expected_pairs:
+        found = pair_differences(spark, files, args.expected_pairs)
+        path = export_csv(found, f"{files['pairs'].rpartition('/')[0]}/pair_differences.csv", ["item_a", "item_b"])
+        count = scan_csv_strings(spark, [path]).count()
+        print(f"{count} pairs differ from {args.expected_pairs}: {path}", file=sys.stderr if count else sys.stdout)
+        failed |= count > 0
+    if args.expected_summary:
+        for metric, (expected, actual) in summary_differences(spark, files, args.expected_summary).items():
+            print(f"{metric}: expected {expected}, got {actual}", file=sys.stderr)
+            failed = True
+    return int(failed)
 
 
 def _report(spark, args) -> int:
@@ -82,6 +97,9 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("baskets")
     p.add_argument("data_dir")
     p.add_argument("out_dir")
+    p.add_argument("--csv", action="store_true")
+    p.add_argument("--expected-pairs")
+    p.add_argument("--expected-summary")
     p.set_defaults(func=_baskets)
     p = sub.add_parser("report")
     p.add_argument("data_dir")

@@ -10,26 +10,41 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from possum import schemas
 from possum.operators import baskets, feeds
 from possum.session import new_run_id
 from possum.sources.exports import export_csv, export_json_summary
-from possum.sources.tables import read_feeds, read_table, require_inputs, table_path
+from possum.sources.tables import load_csv_by_header, read_table, require_inputs, table_path
 
-INPUTS = ("master_items", "clover_transactions", "square_transactions", "toast_transactions")
+INPUTS = ("master_items", *schemas.FEED_TABLES.values())
+PAIR_COUNTS = T.StructType(
+    [T.StructField("item_a", T.StringType()), T.StructField("item_b", T.StringType()), T.StructField("basket_count", T.LongType())])
+METRICS = ("total_baskets", "eligible_baskets", "distinct_item_pairs")
 
 
-def run_basket_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
+def _inputs(spark: SparkSession, data_dir: str, fmt: str) -> dict[str, DataFrame]:
+    if fmt == "csv":
+        paths = {n: f"{data_dir.rstrip('/')}/{n}.csv" for n in INPUTS}
+        require_inputs(spark, paths.values())
+        return {n: load_csv_by_header(spark, path, schemas.RAW_SCHEMAS[n]) for n, path in paths.items()}
+    require_inputs(spark, [table_path(data_dir, n) for n in INPUTS])
+    return {n: read_table(spark, data_dir, n) for n in INPUTS}
+
+
+def run_basket_job(spark: SparkSession, data_dir: str, out_dir: str, fmt: str = "parquet") -> dict[str, str]:
     """Build baskets and pair counts from ``data_dir``; export them under ``out_dir``.
 
-    Fails naming every missing input before reading. Every run writes into a
+    The inputs are ``<name>.parquet`` or, with ``fmt="csv"``, ``<name>.csv`` with a header
+    that names the columns, in any order. Fails naming every missing input before reading. Every run writes into a
     folder of its own, ``run=<id>``, the newest last by name. Writes
     ``basket_pair_counts.csv`` (ordered by count descending, then item ids)
     and ``basket_summary.json``; returns their paths.
     """
-    require_inputs(spark, [table_path(data_dir, n) for n in INPUTS])
+    tables = _inputs(spark, data_dir, fmt)
     out = f"{out_dir.rstrip('/')}/run={new_run_id()}"
-    lines = feeds.basket_lines(read_feeds(spark, data_dir), read_table(spark, data_dir, "master_items"))
+    lines = feeds.basket_lines({v: tables[n] for v, n in schemas.FEED_TABLES.items()}, tables["master_items"])
     baskets.build_baskets(lines).write.mode("errorifexists").parquet(f"{out}/baskets")
     stored = spark.read.parquet(f"{out}/baskets")
     pairs = baskets.basket_pair_counts(stored)
@@ -42,5 +57,17 @@ def run_basket_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str
 
 
 def exported_pair_counts(spark: SparkSession, path: str) -> DataFrame:
-    """Read an exported pair-count CSV back with its declared types."""
-    return spark.read.schema("item_a string, item_b string, basket_count bigint").option("header", True).option("escape", '"').csv(path)
+    """Read an exported pair-count CSV back with its declared types; columns are found by name."""
+    return load_csv_by_header(spark, path, PAIR_COUNTS)
+
+
+def pair_differences(spark: SparkSession, files: dict[str, str], expected_pairs: str) -> DataFrame:
+    """Where the pair counts that a run exported differ from a user's file of the same form."""
+    return baskets.compare_pair_counts(exported_pair_counts(spark, files["pairs"]), exported_pair_counts(spark, expected_pairs))
+
+
+def summary_differences(spark: SparkSession, files: dict[str, str], expected_summary: str) -> dict[str, tuple[int | None, int | None]]:
+    """Expected and actual values of the summary's metrics that differ, by name."""
+    read = lambda path: spark.read.schema(", ".join(f"{m} bigint" for m in METRICS)).option("multiLine", True).json(path).first()
+    expected, actual = read(expected_summary), read(files["summary"])
+    return {m: (expected[m], actual[m]) for m in METRICS if expected[m] != actual[m]}

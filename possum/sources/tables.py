@@ -45,20 +45,24 @@ def read_feeds(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {v: read_table(spark, data_dir, t) for v, t in schemas.FEED_TABLES.items()}
 
 
+def _csv_reader(spark: SparkSession):
+    """Standard CSV with a header: quotes inside quotes are doubled, quoted fields keep their
+    line breaks and outer spaces. A line with too few or too many fields fails the read.
+
+    Files may end lines in either way; inside a field, a carriage return and line feed read as
+    a line feed. As a line break may belong to a field, each file is read by one task.
+    """
+    return spark.read.options(
+        header=True, escape='"', multiLine=True, mode="FAILFAST", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
 def load_csv_positional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Typed CSV load that skips the header and binds columns by position.
 
-    A bad value fails the read (FAILFAST); a missing file is an error.
+    A bad value fails the read; a missing file is an error.
     """
     require_inputs(spark, [path])
-    return (
-        spark.read.schema(schema)
-        .option("header", True).option("escape", '"')
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    return _csv_reader(spark).schema(schema).csv(path)
 
 
 def load_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -68,15 +72,7 @@ def load_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
     columns come in another order gives the same rows. ANSI casts make an
     unparsable value an error.
     """
-    require_inputs(spark, [path])
-    raw = (
-        spark.read.option("header", True).option("escape", '"')
-        .option("inferSchema", False)
-        .option("mode", "FAILFAST")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    raw = scan_csv_strings(spark, [path])
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"{path}: header lacks columns {missing}")
@@ -84,9 +80,9 @@ def load_csv_by_header(spark: SparkSession, path: str, schema: T.StructType) ->
 
 
 def scan_csv_strings(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Untyped scan of CSV files, after checking that all of them exist."""
+    """All columns of CSV files as text, after checking that all files exist."""
     require_inputs(spark, paths)
-    return spark.read.option("header", True).option("escape", '"').csv(paths)
+    return _csv_reader(spark).csv(paths)
 
 
 def stamp_loaded_at(df: DataFrame, at=None) -> DataFrame:
