@@ -5,6 +5,8 @@
     baskets  DATA_DIR OUT_DIR [--csv] [--expected-pairs CSV] [--expected-summary JSON]
                                                     basket pair export job; exit 1 if results differ from expected ones
     report   DATA_DIR MANIFEST_JSON                 every contract check, then exit 1 if any failed
+    verify   DATA_DIR WAREHOUSE [--csv] [--expected JSON]
+                                                    check what a build published; exit 1 if any check failed
 
 The Spark session comes from the environment (``spark-submit`` settings or
 ``spark-defaults.conf``); ``spark.checkpoint.dir`` must name a shared folder.
@@ -78,6 +80,23 @@ def _report(spark, args) -> int:
     return 0
 
 
+def _verify(spark, args) -> int:
+    from possum.plans.build import input_counts, raw_inputs
+    from possum.plans.verify import verify_build
+    from possum.sources.tables import read_count_manifest
+
+    fmt = "csv" if args.csv else "parquet"
+    expected = input_counts(spark, raw_inputs(args.data_dir, fmt), fmt)
+    if args.expected:
+        expected.update((r.table_name, r.expected_rows) for r in read_count_manifest(spark, args.expected).collect())
+    rows = verify_build(spark, args.warehouse, expected).collect()
+    for r in rows:
+        if not r.passed:
+            print(f"FAILED {r.check_name}: expected {r.expected}, got {r.actual}", file=sys.stderr)
+    print(f"{sum(r.passed for r in rows)} of {len(rows)} checks passed")
+    return int(not all(r.passed for r in rows))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="possum")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -105,6 +124,12 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("data_dir")
     p.add_argument("manifest")
     p.set_defaults(func=_report)
+    p = sub.add_parser("verify")
+    p.add_argument("data_dir")
+    p.add_argument("warehouse")
+    p.add_argument("--csv", action="store_true")
+    p.add_argument("--expected")
+    p.set_defaults(func=_verify)
     args = parser.parse_args(argv)
     spark = configure(SparkSession.builder.appName(f"possum-{args.command}").getOrCreate())
     return args.func(spark, args)
