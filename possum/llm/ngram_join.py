@@ -32,9 +32,10 @@ from possum.llm.components import connected_components
 from possum.llm.text_arrays import IS_SPACE, LOWER, Texts, byte_runs, mixed
 from possum.session import stored
 
+#: Bytes of text whose shingles are compared, or counted together.
 RUN_BYTES = 4_000_000
-#: Choosing keys sorts every shingle several ways, so it takes fewer texts at a time.
-KEY_RUN_BYTES = 1_500_000
+#: Bytes of text split into shingles at a time; arrays over them take some 40 times as much.
+PART_BYTES = 300_000
 GROUPS = 128
 LEAF = 64
 #: Shingles of the texts that meet in one task, at most about twice this.
@@ -87,7 +88,8 @@ def common_shingles(docs: DataFrame, text: str, width: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in byte_runs(batch.column(0), RUN_BYTES):
-                found, times = np.unique(shingles(Texts.of(run), width)[1], return_counts=True)
+                parts = [shingles(Texts.of(part), width)[1] for part in byte_runs(run, PART_BYTES)]
+                found, times = np.unique(np.concatenate(parts), return_counts=True)
                 common = times >= max(3, COMMON_SHARE * len(run))
                 yield pa.RecordBatch.from_arrays([pa.array(found[common].view(np.int64)), pa.array(times[common])], ["shingle", "n"])
 
@@ -114,7 +116,7 @@ def set_keys(docs: DataFrame, key: str, text: str, width: int, percent: int, com
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
-            for run in byte_runs(batch.column(1), KEY_RUN_BYTES):
+            for run in byte_runs(batch.column(1), PART_BYTES):
                 owner, hashes, letters = shingles(Texts.of(run), width)
                 size = np.bincount(owner, minlength=len(run))
                 sums, ends = np.append(np.uint64(0), np.cumsum(hashes)), np.cumsum(size)
@@ -139,8 +141,12 @@ class CountTree:
         self.hashes, self.percent = hashes, percent
         self.sizes = np.bincount(owner, minlength=n_sets)
         self.bounds = np.concatenate([[0], np.cumsum(self.sizes)])
-        cells = np.bincount(owner * GROUPS + (hashes % np.uint64(GROUPS)).astype(np.int64), minlength=n_sets * GROUPS)
-        points = cells.reshape(n_sets, GROUPS).astype(np.int32)
+        points = np.zeros((n_sets, GROUPS), np.int32)
+        for start in range(0, n_sets, 1000):
+            end = min(start + 1000, n_sets)
+            rows = slice(self.bounds[start], self.bounds[end])
+            cells = (owner[rows] - start) * GROUPS + (hashes[rows] % np.uint64(GROUPS)).astype(np.int64)
+            points[start:end] = np.bincount(cells, minlength=(end - start) * GROUPS).reshape(-1, GROUPS)
         self.order = np.lexsort((points.argmax(1), self.sizes))
         self.points = points[self.order]
         self.place = np.argsort(self.order)
@@ -242,7 +248,7 @@ def verified_links(members: DataFrame, width: int, percent: int) -> DataFrame:
         meeting, ids = rows["meeting"].to_numpy(), rows["id"].combine_chunks()
         owner, hashes = [], []
         offset = 0
-        for run in byte_runs(rows["text"].combine_chunks(), RUN_BYTES):
+        for run in byte_runs(rows["text"].combine_chunks(), PART_BYTES):
             of, found, _ = shingles(Texts.of(run), width)
             owner.append(of + offset)
             hashes.append(found)

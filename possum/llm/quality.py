@@ -31,7 +31,8 @@ FEATURES = (
     "characters", "upper", "digits", "symbols", "doubled_symbols", "beyond_ascii", "word_length",
     "distinct_words", "lines", "distinct_lines",
 )
-RUN_BYTES = 4_000_000
+#: Bytes of text described at a time; arrays over them take some 40 times as much.
+RUN_BYTES = 300_000
 
 
 def distinct_share(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 from functools import reduce
 from heapq import heappop, heappush, nsmallest
-from itertools import accumulate, count
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ SPACE = "▁"
 BREAK = re.compile("(?<=[^▁])▁(?=[^▁])")
 NEVER = -(1 << 60)
 HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
+TOP_BITS = 18
 UNIT = 1e-6  # scores are whole numbers of millionths, so that equal sums are equal
 
 
@@ -68,12 +69,15 @@ class Vocabulary:
         self.ends = np.cumsum([len(t) for t in text_of])
         self.sizes = np.diff(self.ends, prepend=0)
         self.longest = max(map(len, self.scores))
-        self.by_length = []  # sorted hashes and scores of the pieces of each length
+        self.by_length = []  # of the pieces of each length: sorted hashes, scores, ids, and which top bits of a hash occur
         for size in range(1, self.longest + 1):
             pieces = [p for p in self.scores if len(p) == size]
             hashes = reduce(lambda h, at: h * HASH_BASE + codes_of(pieces, size)[at], range(size), np.zeros(len(pieces), np.uint64))
-            order = np.argsort(hashes)
-            self.by_length.append((hashes[order], np.array([self.scores[p] for p in pieces], np.int64)[order]))
+            order, occurs = np.argsort(hashes), np.zeros(1 << TOP_BITS, bool)
+            occurs[hashes >> np.uint64(64 - TOP_BITS)] = True
+            scores = np.array([self.scores[p] for p in pieces], np.int64)
+            ids = np.frombuffer(b"".join([self.packed[p] for p in pieces]), "<i4")
+            self.by_length.append((hashes[order], scores[order], ids[order], occurs))
         self.byte_score = min(self.scores.values())
 
     def strings(self, text: str) -> list[str]:
@@ -88,21 +92,27 @@ class Vocabulary:
         at = total[bounds].tolist()
         return [data[a:b].decode("utf-8", "replace")[1:] for a, b in zip(at, at[1:])]
 
-    def forward(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def forward(self, strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Viterbi over several strings at once, each by end and string.
 
-        The best score, the second best, and where the last piece of the best starts.
+        The best score, the second best, and where the last piece of the best starts; then the
+        piece by length less 1, start and string, -1 where none fits.
         """
         size, n = max(map(len, strings)), len(strings)
         codes = codes_of(strings, size)
-        hashes, scores = np.zeros((size, n), np.uint64), []
-        for length, (known, values) in enumerate(self.by_length[:size], 1):
-            hashes = hashes[: size - length + 1] * HASH_BASE + codes[length - 1 :]
-            if not len(known):
-                scores.append(np.full(hashes.shape, NEVER))
-                continue
-            at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-            scores.append(np.where(known[at] == hashes, values[at], NEVER))
+        lengths = min(size, self.longest)
+        scores = np.full((lengths, size, n), NEVER)
+        pieces = np.full((lengths, size, n), -1, np.int32)
+        hashes = np.zeros((size, n), np.uint64)
+        for at, (known, values, ids, occurs) in enumerate(self.by_length[:lengths]):
+            hashes = hashes[: size - at] * HASH_BASE + codes[at:]
+            maybe = np.flatnonzero(occurs[hashes >> np.uint64(64 - TOP_BITS)])
+            if len(known):
+                looked_up = hashes.ravel()[maybe]
+                place = np.minimum(np.searchsorted(known, looked_up), len(known) - 1)
+                fits = known[place] == looked_up
+                scores[at].ravel()[maybe[fits]] = values[place[fits]]
+                pieces[at].ravel()[maybe[fits]] = ids[place[fits]]
         n_bytes = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
         scores[0] = np.where(scores[0] == NEVER, self.byte_score * n_bytes, scores[0])
         best, second = np.full((size + 1, n), NEVER), np.full((size + 1, n), NEVER)
@@ -110,12 +120,34 @@ class Vocabulary:
         best[0] = 0
         for end in range(1, size + 1):
             for start in range(max(0, end - self.longest), end):
-                score = scores[end - start - 1][start]
+                score = scores[end - start - 1, start]
                 total = best[start] + score
                 second[end] = np.maximum(second[end], np.maximum(np.minimum(best[end], total), second[start] + score))
                 back[end] = np.where(total > best[end], start, back[end])
                 best[end] = np.maximum(best[end], total)
-        return best, second, back
+        return best, second, back, pieces
+
+    def best_ids(self, strings: list[str], back: np.ndarray, pieces: np.ndarray) -> list[bytes]:
+        """Ids of the best segmentation of each string, walked back from its end in all strings at once."""
+        open_, at = np.arange(len(strings)), np.array(list(map(len, strings)))
+        owners, found = [], []
+        while len(open_):
+            start = back[at, open_]
+            owners.append(open_)
+            found.append(pieces[at - start - 1, start, open_])
+            open_, at = open_[start > 0], start[start > 0]
+        owner, ids = np.concatenate(owners[::-1]), np.concatenate(found[::-1])
+        order = np.argsort(owner, kind="stable")
+        ends = (4 * np.cumsum(np.bincount(owner, minlength=len(strings)))).tolist()
+        data = ids[order].tobytes()
+        cut = [data[a:b] for a, b in zip([0, *ends], ends)]
+        for k in np.unique(owner[ids < 0]).tolist():  # characters without a piece
+            end, path = len(strings[k]), None
+            while end:
+                start = int(back[end, k])
+                end, path = start, (start, end, path)
+            cut[k] = self._ids(strings[k], path)
+        return cut
 
     def solve(self, strings: list[str], cells: int = 200_000) -> Iterator[tuple[str, tuple[int, bytes, float]]]:
         """Score and ids of the best segmentation of each string, and how much worse the second is."""
@@ -125,14 +157,11 @@ class Vocabulary:
             n = max(1, cells // len(strings[done]))
             n = max(1, min(n, cells // len(strings[min(done + n, len(strings)) - 1])))
             some = strings[done : done + n]
-            best, second, back = self.forward(some)
-            for k, (string, starts) in enumerate(zip(some, back.T.tolist())):
-                at, path = len(string), None
-                while at:
-                    path = (starts[at], at, path)
-                    at = starts[at]
-                score, other = int(best[len(string), k]), int(second[len(string), k])
-                yield string, (score, self._ids(string, path), score - other if other > NEVER // 2 else math.inf)
+            best, second, back, pieces = self.forward(some)
+            last = np.array(list(map(len, some))), np.arange(len(some))
+            scores, others = best[last], second[last]
+            gaps = np.where(others > NEVER // 2, scores - others, math.inf).tolist()
+            yield from zip(some, zip(scores.tolist(), self.best_ids(some, back, pieces), gaps))
             done += n
 
     def into(self, string: str, end: int) -> Iterator[tuple[int, int]]:
@@ -181,17 +210,19 @@ class Vocabulary:
 
         The n best differ from the best only in the n - 1 words whose second choice costs least.
         """
-        chosen = [known[w] for w in words]
-        total = sum([score for score, _, _ in chosen])
+        if not words:
+            return [(0.0, b"")]
+        scores, best, gaps = zip(*map(known.__getitem__, words))
+        total = sum(scores)
         options = [(0, ())]  # cost above the best, and the words that change
-        for gap, k in nsmallest(n_best - 1, zip([gap for _, _, gap in chosen], count())):
-            if gap < math.inf:
+        for k in nsmallest(n_best - 1, range(len(words)), key=gaps.__getitem__) if n_best > 1 else []:
+            if gaps[k] < math.inf:
                 others = self.segmentations(words[k], n_best)
                 changes = [(0, ())] + [(others[0][0] - score, ((k, ids),)) for score, ids in others[1:]]
                 options = sorted((a + b, x + y) for a, x in options for b, y in changes)[:n_best]
         found = []
         for cost, changes in options:
-            parts = [ids for _, ids, _ in chosen]
+            parts = list(best)
             for k, ids in changes:
                 parts[k] = ids
             found.append(((total - cost) * UNIT, b"".join(parts)))
