@@ -13,8 +13,8 @@ shingles. No link is lost:
    pass are compared shingle by shingle.
 
 Texts with equal sets link with the first of them, which alone is compared with
-others. A family too large for one task is cut into parts, and every two parts meet
-in a task of their own.
+others. A family too large for one task is cut into parts by set size, and every two parts
+whose sizes allow a link meet in a task of their own.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from possum.llm.components import connected_components
@@ -309,6 +309,32 @@ def families_of(sets: DataFrame, compared: DataFrame, percent: int) -> DataFrame
     return stored(families.join(weights.select("family", parts), "family"), "families")
 
 
+def meetings(families: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``id`` and ``meeting`` so that all sets of a family that may link meet, once or more.
+
+    Sets are ordered by size and cut into parts of about equal weight. As linked sets differ little
+    in size, a part meets only some of the others.
+    """
+    whole = families.where("parts = 1").select("id", F.xxhash64("family").alias("meeting"))
+    size, weight = F.col("n_shingles"), F.col("n_shingles") + TEXT_SHINGLES
+    large = families.where("parts > 1").join(sets.select("id", "n_shingles"), "id")
+    banded = large.select("id", "family", "n_shingles", F.floor(20 * F.log(size)).alias("band"))
+    bands = banded.groupBy("family", "band").agg(F.sum(weight).alias("weight"))
+    earlier = Window.partitionBy("family").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
+    bands = bands.withColumn("before", F.coalesce(F.sum("weight").over(earlier), F.lit(0)))
+    share = F.pmod(F.xxhash64("id"), F.lit(1 << 20)) / float(1 << 20)
+    part = F.floor((F.col("before") + share * F.col("weight")) / PART_SHINGLES)
+    placed = stored(banded.join(bands, ["family", "band"]).select("id", "family", "n_shingles", part.alias("part")), "parts")
+
+    ranges = placed.groupBy("family", "part").agg(F.min("n_shingles").alias("low"), F.max("n_shingles").alias("high"))
+    other = ranges.select("family", F.col("part").alias("other"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    may_link = (percent * F.col("low") <= 100 * F.col("other_high")) & (percent * F.col("other_low") <= 100 * F.col("high"))
+    partners = ranges.join(other, "family").where(may_link & (F.col("part") != F.col("other")))
+    named = partners.select("family", "part", F.xxhash64("family", F.least("part", "other"), F.greatest("part", "other")).alias("meeting"))
+    alone = ranges.join(named, ["family", "part"], "left_anti").select("family", "part", F.xxhash64("family", "part").alias("meeting"))
+    return whole.unionByName(placed.join(named.unionByName(alone), ["family", "part"]).select("id", "meeting"))
+
+
 def frequent_keys(sets: DataFrame, ids: DataFrame) -> np.ndarray:
     """The keys that most of the given texts share, at most ``FREQUENT_KEYS``."""
     keys = sets.join(ids, "id").select(F.explode("keys").alias("shingle")).groupBy("shingle").agg(F.count("*").alias("n"))
@@ -339,11 +365,8 @@ def similar_groups(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         families = families.where("parts = 1").unionByName(families_of(sets, compared, percent))
         heavy, before = families.where("parts > 1").select("id"), n_heavy
 
-    own = F.pmod(F.xxhash64("id"), "parts").cast("int")
-    meets = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.struct(F.least(own, other).alias("i"), F.greatest(own, other).alias("j")))
     # Families grow with the corpus, so they are not to be broadcast, however few they are.
-    members = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(families.hint("merge"), "id")
-    met = members.withColumn("meets", F.explode(meets)).withColumn("meeting", F.xxhash64("family", "meets"))
+    met = docs.select(F.col(key).alias("id"), F.col(text).alias("text")).join(meetings(families, all_sets, percent).hint("merge"), "id")
     components = connected_components(verified_links(met, width, percent).unionAll(copies))
     joined = all_sets.select("id", "n_shingles").join(components, "id", "left")
     return joined.select(F.col("id").alias(key), "n_shingles", F.coalesce("component", "id").alias("component_id"))

@@ -41,6 +41,13 @@ def codes_of(strings: list[str], size: int) -> np.ndarray:
     return np.frombuffer(padded, np.uint32).reshape(len(strings), size).T.astype(np.uint64)
 
 
+def at_single_spaces(text: str) -> list[str]:
+    """The text cut at every ``▁`` that has other characters on both sides."""
+    if SPACE * 2 in text or text.startswith(SPACE) or text.endswith(SPACE):
+        return BREAK.split(text)
+    return text.split(SPACE)
+
+
 class Vocabulary:
     """Pieces with log scores.
 
@@ -53,7 +60,7 @@ class Vocabulary:
         self.packed: dict[str, bytes] = {}  # ids as four bytes, so that joining them makes an Arrow buffer
         self.scores: dict[str, int] = {}
         self.byte_ids, text_of = [b""] * 256, []
-        self.split = BREAK.split if breaks_at_spaces(tokenizer) else lambda text: [text]
+        self.split = at_single_spaces if breaks_at_spaces(tokenizer) else lambda text: [text]
         size = tokenizer.get_piece_size()
         ranks = min(tokenizer.get_score(i) for i in range(size)) < -100
         for i in range(size):
@@ -149,7 +156,7 @@ class Vocabulary:
             cut[k] = self._ids(strings[k], path)
         return cut
 
-    def solve(self, strings: list[str], cells: int = 200_000) -> Iterator[tuple[str, tuple[int, bytes, float]]]:
+    def solve(self, strings: list[str], cells: int = 60_000) -> Iterator[tuple[str, tuple[int, bytes, float]]]:
         """Score and ids of the best segmentation of each string, and how much worse the second is."""
         strings = sorted(strings, key=len)
         done = 0
@@ -215,7 +222,7 @@ class Vocabulary:
         scores, best, gaps = zip(*map(known.__getitem__, words))
         total = sum(scores)
         options = [(0, ())]  # cost above the best, and the words that change
-        for k in nsmallest(n_best - 1, range(len(words)), key=gaps.__getitem__) if n_best > 1 else []:
+        for k in [gaps.index(min(gaps))] if n_best == 2 else nsmallest(n_best - 1, range(len(words)), key=gaps.__getitem__):
             if gaps[k] < math.inf:
                 others = self.segmentations(words[k], n_best)
                 changes = [(0, ())] + [(others[0][0] - score, ((k, ids),)) for score, ids in others[1:]]

@@ -9,7 +9,7 @@ import pytest
 
 from possum.llm import ngram_join
 from possum.llm.components import connected_components
-from possum.llm.ngram_join import CountTree, families_of, keep_one_of_each, linked_groups, shared_key_ties, shingles, similar_groups
+from possum.llm.ngram_join import CountTree, families_of, keep_one_of_each, linked_groups, meetings, shared_key_ties, shingles, similar_groups
 from possum.llm.text_arrays import Texts
 
 
@@ -77,6 +77,20 @@ def test_parts_follow_the_number_of_texts(spark, monkeypatch):
     assert {r.parts for r in families_of(sets, sets.select("id"), 80).collect()} == {4}
 
 
+def test_parts_meet_where_sizes_allow_links(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART_SHINGLES", 20_000)
+    sizes = {i: round(10 * 1.01**i) for i in range(600)} | {i: 50 for i in range(600, 1800)} | {2000: 9}
+    sets = spark.createDataFrame(list(sizes.items()), "id long, n_shingles long")
+    families = spark.createDataFrame([(i, i // 2000, 2 - i // 2000) for i in sizes], "id long, family long, parts int")
+    met = {}
+    for row in meetings(families, sets, 80).collect():
+        met.setdefault(row.id, set()).add(row.meeting)
+    n_meetings = len(set().union(*met.values()))
+    may_link = [(a, b) for a in range(0, 1800, 7) for b in range(0, 1800, 11) if 80 <= 100 * sizes[a] / sizes[b] <= 125]
+    assert all(met[a] & met[b] for a, b in may_link) and met[2000].isdisjoint(set().union(*[met[i] for i in range(1800)]))
+    assert n_meetings > 20 and sum(map(len, met.values())) < 0.35 * n_meetings * len(sizes)
+
+
 def test_one_of_each_stays(spark):
     text = " ".join(f"w{i}" for i in range(50))
     docs = spark.createDataFrame([(7, text, "a"), (3, text + " more", "b"), (9, "other", "c"), (None, text, "d"), (1, None, "e"), (2, None, "f")], "doc_id long, text string, id string")
