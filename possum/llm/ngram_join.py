@@ -171,17 +171,20 @@ class CountTree:
         places = (open_[:, None] * LEAF + np.arange(LEAF)).ravel()
         places = places[places < len(self.left)]
         places = places[self.left[places]]
-        near = self.may_link(size, self.sizes[self.order[places]], np.minimum(self.points[places], point).sum(1))
-        places = places[near]
-        if not len(places):
-            return places
-        sets = self.order[places]
-        sizes = self.sizes[sets]
-        ends = np.cumsum(sizes)
-        at = np.arange(ends[-1]) + np.repeat(self.bounds[sets] - (ends - sizes), sizes)
         own = self.hashes[self.bounds[member] : self.bounds[member + 1]]
-        shared = np.add.reduceat(held(self.hashes[at], own).astype(np.int64), ends - sizes)
-        places = places[self.may_link(size, sizes, shared)]
+        found = [places[:0]]
+        for start in range(0, len(places), 1000):  # copies of points and shingles stay small
+            some = places[start : start + 1000]
+            some = some[self.may_link(size, self.sizes[self.order[some]], np.minimum(self.points[some], point).sum(1))]
+            if not len(some):
+                continue
+            sets = self.order[some]
+            sizes = self.sizes[sets]
+            ends = np.cumsum(sizes)
+            at = np.arange(ends[-1]) + np.repeat(self.bounds[sets] - (ends - sizes), sizes)
+            shared = np.add.reduceat(held(self.hashes[at], own).astype(np.int64), ends - sizes)
+            found.append(some[self.may_link(size, sizes, shared)])
+        places = np.concatenate(found)
         self.take(places)
         return self.order[places]
 
