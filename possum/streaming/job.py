@@ -1,37 +1,44 @@
-"""The micro-batch event stream as a Structured Streaming job.
+"""The micro-batch event stream as two Structured Streaming queries.
 
 Source: event files in a folder (Parquet files that carry ``source_file``,
-or CSV files whose name becomes ``source_file``). Each micro-batch goes
-through ``foreachBatch``, which applies the rules of ``routing`` with the
-high-water mark of earlier batches:
-
-* files already in the ledger are skipped by name, so a rerun or an edited
-  file changes nothing (the file source's checkpoint also never re-reads a
-  path);
-* rows are routed by their file's watermark; the first accepted and the
-  first late row per event id go to two sinks, each de-duplicated against
-  its own history (an anti-join on the key column only);
-* one ledger row per file is appended last, with its counts and watermark.
-
-Every sink is written to a ``batch_id=N`` folder with overwrite, so a batch
-that Spark retries after a failure replaces its own output, and readers only
-see batch ids present in the ledger. The high-water mark is the maximum over
-the ledger, so a restart resumes exactly where the last committed batch
-ended. A replay starts a new generation folder; earlier generations are left
-untouched for the owner to expire.
+or CSV files whose name becomes ``source_file``).
+
+The first query routes. Each of its micro-batches applies the rules of
+``routing`` with the high-water mark of earlier batches, skips files already
+in the ledger by name, keeps the first accepted and the first late row per
+event id of the batch, and appends one ledger row per file last. With
+``max_files_per_trigger``, files are taken in name order, that many at a time,
+whatever their modification times.
+
+The second query publishes. Its state store remembers the first row of every
+event id and route, so a batch meets only its own ids there and never reads
+earlier output. New first rows go to the event sink, and what they add to the
+15-minute windows to the window sink; window totals are the sums of those
+additions.
+
+Every output of a batch has a folder of its own, written with overwrite, so a
+batch that Spark retries after a failure replaces its own output; readers only
+see finished batches. A replay starts a new generation folder; earlier
+generations are left untouched for the owner to expire.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from possum.schemas import EVENT_COLUMNS, POS_EVENTS
 from possum.session import new_run_id
 from possum.sources import fs
 from possum.streaming import routing
 
-SINKS = ("accepted", "late", "ledger")
+#: The file source ignores files older than this against the newest one; event files may be of any age.
+MAX_FILE_AGE = "36500d"
+FIRST_ROWS = StructType([*POS_EVENTS.fields]).add("watermark_ts", TimestampNTZType()).add("routed", "string").add("batch_id", "long")
 
 
 class EventStream:
@@ -46,6 +53,8 @@ class EventStream:
         self.file_format = file_format
         self.glob = glob
         self.lateness = lateness_minutes
+        if max_files_per_trigger and file_format != "csv":
+            raise ValueError("a limit of files needs event files of their own names (CSV)")
         self.max_files_per_trigger = max_files_per_trigger
         self.generation = generation or self._latest_generation() or new_run_id()
 
@@ -62,21 +71,27 @@ class EventStream:
         return f"{self.base}/{name}"
 
     # -- reading the sinks ----------------------------------------------------
-    def _committed_batches(self, before: int | None = None) -> list[int]:
-        """Batches whose ledger was written to the end; one in progress does not count."""
-        ledger = self._sink("ledger")
-        ids = sorted(int(n.split("=", 1)[1]) for n in fs.list_names(self.spark, ledger)
-                     if n.startswith("batch_id=") and fs.exists(self.spark, f"{ledger}/{n}/_SUCCESS"))
+    def _finished(self, name: str, before: int | None = None) -> list[int]:
+        """Batches of an output that were written to the end; one in progress does not count."""
+        done = fs.glob(self.spark, f"{self._sink(name)}/batch_id=*/_SUCCESS")
+        ids = sorted(int(path.split("/")[-2].split("=", 1)[1]) for path in done)
         return [i for i in ids if before is None or i < before]
 
-    def _read_sink(self, name: str, before: int | None = None) -> DataFrame | None:
-        ids = self._committed_batches(before)
+    def _read_sink(self, name: str, before: int | None = None, finished_by: str | None = None) -> DataFrame | None:
+        """The finished batches of an output; ``finished_by`` names the output that its batches write last."""
+        ids = self._finished(finished_by or name, before)
         if not ids:
             return None
         paths = [f"{self._sink(name)}/batch_id={i}" for i in ids]
         return self.spark.read.option("basePath", self._sink(name)).parquet(*paths)
 
-    def _empty(self, schema: str) -> DataFrame:
+    def _events(self, route: str) -> DataFrame:
+        df = self._read_sink("events", finished_by="published")
+        if df is None:
+            df = self._empty(FIRST_ROWS)
+        return df.where(F.col("routed") == route)
+
+    def _empty(self, schema: str | StructType) -> DataFrame:
         return self.spark.createDataFrame([], schema)
 
     def ledger(self) -> DataFrame:
@@ -86,14 +101,10 @@ class EventStream:
         return df.select("file_name", "processed_at", "accepted_events", "late_events")
 
     def accepted(self) -> DataFrame:
-        df = self._read_sink("accepted")
-        return df.select(*EVENT_COLUMNS) if df is not None else self._empty(POS_EVENTS.simpleString())
+        return self._events("accepted").select(*EVENT_COLUMNS)
 
     def late(self) -> DataFrame:
-        df = self._read_sink("late")
-        if df is None:
-            return self._empty(POS_EVENTS.simpleString()[:-1] + ",watermark_ts:timestamp_ntz,reason:string>")
-        return df.select(*EVENT_COLUMNS, "watermark_ts", "reason")
+        return self._events("late").select(*EVENT_COLUMNS, "watermark_ts", F.lit(routing.LATE_REASON).alias("reason"))
 
     def watermarks(self) -> DataFrame:
         df = self._read_sink("ledger")
@@ -103,36 +114,32 @@ class EventStream:
         return df.select("file_name", "batch_max_event_ts", "max_event_ts", "watermark_ts")
 
     def windows(self) -> DataFrame:
-        return routing.sales_by_window(self.accepted())
+        """Window totals: the sums of what each batch added. No event is read."""
+        added = self._read_sink("windows", finished_by="published")
+        return routing.sales_by_window(self.accepted()) if added is None else routing.window_totals(added)
 
     def state(self) -> DataFrame:
         return routing.stream_state(self.watermarks(), self.lateness)
 
     def summary(self) -> DataFrame:
-        acc = self.accepted()
-        return routing.stream_summary(self.watermarks(), acc, self.late(), routing.sales_by_window(acc),
-                                      self.lateness)
+        return routing.stream_summary(self.watermarks(), self.accepted(), self.late(), self.windows(), self.lateness)
 
     # -- processing -----------------------------------------------------------
-    def _source(self) -> DataFrame:
-        reader = self.spark.readStream
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
-        if self.max_files_per_trigger:
-            # The file source orders files by modification time; with several
-            # micro-batches the files must be written in name order.
-            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+    def _source(self, glob: str | None) -> DataFrame:
+        reader = self.spark.readStream.option("maxFileAge", MAX_FILE_AGE)
+        if glob:
+            reader = reader.option("pathGlobFilter", glob)
         if self.file_format == "csv":
             no_file = ",".join(f"{f.name} {f.dataType.simpleString()}" for f in POS_EVENTS.fields
                                if f.name != "source_file")
             df = reader.schema(no_file).option("header", True).option("escape", '"').option("mode", "FAILFAST").csv(self.source_dir)
             return df.select(*[c for c in EVENT_COLUMNS if c != "source_file"],
-                             F.col("_metadata.file_name").alias("source_file"))
+                             _file_name().alias("source_file"))
         df = reader.schema(POS_EVENTS).format(self.file_format).load(self.source_dir)
         return df.select(*EVENT_COLUMNS)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Route one micro-batch and write its sinks, then its ledger rows."""
+        """Route one micro-batch; write its first rows per event and route, then its ledger rows."""
         done = self._read_sink("ledger", before=batch_id)
         rows = batch
         prior_high = None
@@ -152,13 +159,7 @@ class EventStream:
             marks = routing.file_watermarks(rows, self.lateness, prior_high, materialize=materialize)
             marks = materialize(marks, "watermarks")
             routed = routing.route_events(rows, marks)
-            accepted = routing.accepted_events(routed)
-            late = routing.late_events(routed)
-            for name, df in (("accepted", accepted), ("late", late)):
-                history = self._read_sink(name, before=batch_id)
-                if history is not None:
-                    df = df.join(history.select("event_id"), "event_id", "left_anti")
-                df.write.mode("overwrite").parquet(f"{self._sink(name)}/batch_id={batch_id}")
+            routing.first_by_route(routed).write.mode("overwrite").parquet(f"{self._sink('firsts')}/batch_id={batch_id}")
             ledger = routing.file_ledger(routed).join(marks, "file_name", "inner").select(
                 "file_name", "processed_at", "accepted_events", "late_events",
                 "batch_max_event_ts", "max_event_ts", "watermark_ts",
@@ -167,29 +168,65 @@ class EventStream:
         finally:
             rows.unpersist()
 
+    def publish_batch(self, firsts: DataFrame, batch_id: int) -> None:
+        """Write the events that no earlier batch published, and what they add to the windows.
+
+        ``firsts`` holds the first row of every event and route that came up in
+        this batch. It is new if its routing batch came after all published ones.
+        """
+        published = self._read_sink("published", before=batch_id)
+        last = -1 if published is None else published.agg(F.max("last_routed")).first()[0]
+        events, windows = (f"{self._sink(name)}/batch_id={batch_id}" for name in ("events", "windows"))
+        firsts.select("event_id", "routed", "first.*").where(F.col("routed_in") > last) \
+            .write.mode("overwrite").parquet(events)
+        new = self.spark.read.parquet(events)
+        routing.sales_by_window(new.where(F.col("routed") == "accepted")).write.mode("overwrite").parquet(windows)
+        new.agg(F.coalesce(F.max("routed_in"), F.lit(last)).cast("bigint").alias("last_routed")) \
+            .write.mode("overwrite").parquet(f"{self._sink('published')}/batch_id={batch_id}")
+
+    def _route(self, glob: str | None) -> None:
+        self._finish(self._source(glob).writeStream.foreachBatch(self.process_batch), "checkpoint")
+
+    def _publish(self) -> None:
+        """Follow the routed batches. Only call it when routing has ended: a routing batch under way may be rewritten."""
+        routed = self.spark.readStream.schema(FIRST_ROWS).option("maxFileAge", MAX_FILE_AGE).parquet(self._sink("firsts"))
+        first = F.min(F.struct(F.col("batch_id").alias("routed_in"), *routing.FIRST_ROW_ORDER, "watermark_ts"))
+        firsts = routed.groupBy("event_id", "routed").agg(first.alias("first"))
+        self._finish(firsts.writeStream.outputMode("update").foreachBatch(self.publish_batch), "publish_checkpoint")
+
+    def _finish(self, writer: DataStreamWriter, checkpoint: str) -> None:
+        writer.option("checkpointLocation", f"{self.base}/{checkpoint}").trigger(availableNow=True).start().awaitTermination()
+
     def run(self) -> "EventStream":
         """Process every file not yet processed, then stop. No event files at all is an error."""
-        if not self._source_files():
+        names = self._source_files()
+        if not names:
             raise FileNotFoundError(f"no event files in {self.source_dir}" + (f" matching {self.glob}" if self.glob else ""))
-        query = (
-            self._source().writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", f"{self.base}/checkpoint")
-            .trigger(availableNow=True)
-            .start()
-        )
-        query.awaitTermination()
+        patterns = [n for n in names if re.search(r"[\\{}\[\]*?]", n)]
+        if patterns:
+            raise ValueError("Spark reads these file names as patterns; rename them: " + ", ".join(patterns))
+        size = self.max_files_per_trigger
+        if size:
+            done = self._ledger_names()
+            names = [n for n in names if n not in done]
+            for i in range(0, len(names), size):
+                self._route(_any_of(names[i:i + size]))
+        else:
+            self._route(self.glob)
+        self._publish()
         if self.file_format == "csv":
             self._fail_on_empty_files()
         return self
 
+    def _ledger_names(self) -> set[str]:
+        return {r.file_name for r in self.ledger().select("file_name").distinct().collect()}
+
     def _source_files(self) -> list[str]:
         return [n for n in fs.list_names(self.spark, self.source_dir)
                 if not n.startswith((".", "_")) and (not self.glob or _glob_match(n, self.glob))]
 
     def _fail_on_empty_files(self) -> None:
-        names = self._source_files()
-        seen = {r.file_name for r in self.ledger().select("file_name").distinct().collect()}
-        empty = sorted(set(names) - seen)
+        empty = sorted(set(self._source_files()) - self._ledger_names())
         if empty:
             raise ValueError("event files without rows: " + ", ".join(empty))
 
@@ -207,6 +244,16 @@ def _glob_match(name: str, pattern: str) -> bool:
     return fnmatch.fnmatchcase(name, pattern)
 
 
+def _file_name() -> Column:
+    """Name of the file that a row came from. Spark gives it percent-encoded, with plus signs as they are."""
+    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _any_of(names: list[str]) -> str:
+    """A glob that matches just these file names."""
+    return "{" + ",".join(name.replace(",", "\\,") for name in names) + "}"
+
+
 def export_stream_outputs(stream: "EventStream", out_dir: str) -> dict[str, str]:
     """Write the stream's summary as one JSON object and its window and late
     exports as one ordered CSV each; returns their paths."""

@@ -110,6 +110,12 @@ def first_per_event(rows: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     return rows.groupBy("event_id").agg(first).select("event_id", "first.*")
 
 
+def first_by_route(routed: DataFrame) -> DataFrame:
+    """The first accepted and the first late row of each event, with its file's watermark."""
+    first = F.min(F.struct(*FIRST_ROW_ORDER, "watermark_ts")).alias("first")
+    return routed.groupBy("event_id", "routed").agg(first).select("event_id", "first.*", "routed")
+
+
 def accepted_events(routed: DataFrame) -> DataFrame:
     """The accepted sink: first accepted row per event; later copies ignored."""
     return first_per_event(routed.where(F.col("routed") == "accepted")).select(*EVENT_COLUMNS)
@@ -142,6 +148,14 @@ def sales_by_window(accepted: DataFrame, width: str = WINDOW_WIDTH) -> DataFrame
     )
 
 
+def window_totals(added: DataFrame) -> DataFrame:
+    """Window sales from what successive batches added to each window."""
+    return added.groupBy("window_start", "location_id").agg(
+        F.sum("event_count").cast("int").alias("event_count"),
+        F.sum("gross_sales_usd").cast("decimal(12,2)").alias("gross_sales_usd"),
+    )
+
+
 def restated_windows(accepted: DataFrame, late: DataFrame) -> DataFrame:
     """Window sales as streamed, what late events add, and both together.
 

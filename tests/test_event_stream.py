@@ -140,8 +140,8 @@ def test_edited_processed_file_changes_nothing(spark, scratch):
 
 def test_many_micro_batches_over_real_events_equal_batch_form(spark, sf_small, scratch):
     """The event table laid out as one CSV file per source file, processed a
-    few files per micro-batch, so the high-water mark and both de-duplication
-    histories cross many batches."""
+    few files per micro-batch, so the high-water mark crosses many batches.
+    Modification times are far apart and run against the names."""
     import pandas as pd
 
     from possum.plans import events as batch_events
@@ -155,10 +155,10 @@ def test_many_micro_batches_over_real_events_equal_batch_form(spark, sf_small, s
         for c in ("event_ts", "arrival_ts"):
             out[c] = out[c].dt.strftime("%Y-%m-%d %H:%M:%S")
         out.to_csv(path, index=False)
-        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+        os.utime(path, (1_700_000_000 - 86_400 * i, 1_700_000_000 - 86_400 * i))
     stream = EventStream(spark, src, os.path.join(scratch, "state"), file_format="csv",
-                         glob="events_batch_*.csv", max_files_per_trigger=40).run()
-    assert len(stream._committed_batches()) > 5
+                         glob="events_batch_*.csv", max_files_per_trigger=100).run()
+    assert len(stream._finished("ledger")) > 2
     pairs = [
         (stream.accepted(), batch_events.accepted_sales_events(spark, sf_small)),
         (stream.late(), batch_events.late_sales_events(spark, sf_small)),
@@ -194,7 +194,7 @@ def test_a_ledger_in_progress_is_not_read(spark, scratch):
     os.makedirs(src)
     write_files(src, [1, 2, 3, 4])
     stream = _stream(spark, src, out).run()
-    for sink in ("ledger", "accepted", "late"):
+    for sink in ("ledger", "firsts", "events", "windows", "published"):
         os.makedirs(os.path.join(stream.base, sink, "batch_id=7", "_temporary"))
     _check_outputs(stream)
 
@@ -209,3 +209,59 @@ def test_routing_does_not_shuffle_the_events(spark, data_root):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+
+
+def test_each_batch_updates_sinks_and_windows_alone(spark, scratch):
+    """Files arrive one by one. After each, the windows equal those of all accepted events,
+    and the new batch holds only events that no earlier batch published."""
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    published = []
+    for i in (1, 2, 3, 4):
+        write_files(src, [i])
+        stream = _stream(spark, src, out).run()
+        whole = routing.sales_by_window(stream.accepted())
+        assert sorted(stream.windows().collect()) == sorted(whole.collect())
+        newest = f"{stream.base}/events/batch_id={i - 1}"
+        published.append(sorted(r.event_id for r in spark.read.parquet(newest).collect()))
+    assert published == [["E01", "E02", "E03"], ["E04", "E05", "E06"], ["E07", "E08", "E09"], ["E10"]]
+    _check_outputs(stream)
+
+
+@pytest.mark.parametrize("step", ["process_batch", "publish_batch"])
+def test_a_batch_that_fails_after_writing_is_repeated_without_loss(spark, scratch, monkeypatch, step):
+    """The stream stops after a batch wrote its output, more files arrive, and it starts again."""
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    write_files(src, [1])
+    _stream(spark, src, out).run()
+    write_files(src, [2, 3])
+    whole = getattr(EventStream, step)
+
+    def stops(self, batch, batch_id):
+        whole(self, batch, batch_id)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(EventStream, step, stops)
+        with pytest.raises(Exception, match="stopped for the test"):
+            _stream(spark, src, out).run()
+    write_files(src, [4])
+    _check_outputs(_stream(spark, src, out).run())
+
+
+def test_unusual_file_names(spark, scratch):
+    """Spaces, commas, plus and percent signs are kept; names that Spark would take as patterns are refused."""
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    os.makedirs(src)
+    names = ["events_batch_a,b.csv", "events_batch_c d+%20.csv"]
+    for i, name in enumerate(names, 1):
+        with open(os.path.join(src, name), "w") as f:
+            f.write(f"{HEADER}\n{FILES[i]}")
+    stream = _stream(spark, src, out, max_files_per_trigger=1).run()
+    assert sorted(r.file_name for r in stream.ledger().collect()) == names
+    assert len(stream._finished("ledger")) == 2
+    with open(os.path.join(src, "events_batch_[3].csv"), "w") as f:
+        f.write(f"{HEADER}\n{FILES[3]}")
+    with pytest.raises(ValueError, match="rename"):
+        stream.run()
