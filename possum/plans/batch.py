@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import baskets, feeds, marts
+from possum.operators import baskets, feeds, marts, revenue
 from possum.session import checkpointed
 from possum.sources.tables import read_feeds, read_table
 
@@ -93,6 +93,11 @@ def top_items_30d(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.top_items_30d(fact_lines(spark, data_dir))
 
 
+def explain_revenue_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per store: how volume, prices and range changed revenue between the last two 30-day periods."""
+    return revenue.explain_revenue_change(fact_lines(spark, data_dir))
+
+
 def basket_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matched vendor lines with payment methods exactly as stored."""
     return feeds.basket_lines(read_feeds(spark, data_dir), read_table(spark, data_dir, "master_items"))

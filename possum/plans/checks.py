@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import feeds, followups, layouts, quality, runlog
+from possum.operators import feeds, followups, layouts, quality, runlog, voids
 from possum.plans.batch import fact_lines, staged_lines
 from possum.sources.tables import read_feeds, read_table
 
@@ -64,6 +64,11 @@ def render_toast_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     return layouts.render_toast_layout(fact_lines(spark, data_dir), read_table(spark, data_dir, "master_items"))
 
 
+def match_voids_to_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every voided line with the sale it cancels."""
+    return voids.match_voids_to_sales(staged_lines(spark, data_dir))
+
+
 def latest_run_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Health of the newest batch run."""
     return runlog.latest_run_health(read_table(spark, data_dir, "pipeline_runs"),
