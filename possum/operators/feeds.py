@@ -11,7 +11,7 @@ broadcast after a size check and every feed is normalized without a shuffle.
 from __future__ import annotations
 
 import functools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -57,33 +57,25 @@ def item_alias_map(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.inline(F.array(*pairs)), "master_item_id")
 
 
-def vendor_aliases(catalog: DataFrame, vendor: str) -> DataFrame:
-    """The lookup of one vendor: alias text to catalog id."""
-    spec = VENDOR_SPECS[vendor]
-    return catalog.select(
-        F.col(spec.alias_column).alias("_alias"), F.col("master_item_id")
-    )
-
+def _with_items(lines: DataFrame, catalog: DataFrame, vendors: Iterable[str], how: str) -> DataFrame:
+    """Add the catalog id of each line's item name. Names match exactly: case, spaces and accents count.
 
-def _lookup(catalog: DataFrame, vendor: str) -> DataFrame:
-    """One row per alias. An alias that names two items is an error, as it would multiply lines."""
-    ids = vendor_aliases(catalog, vendor).groupBy("_alias").agg(
+    The lookup of all vendors is built once and sent to the lines. An alias that
+    names two items is an error, as it would multiply lines.
+    """
+    ids = item_alias_map(catalog).where(F.col("source_pos").isin(*vendors)).groupBy("source_pos", "source_item_name").agg(
         F.min("master_item_id").alias("_low"), F.max("master_item_id").alias("_high")
     )
-    clash = F.raise_error(F.concat(F.lit(f"{vendor} alias names two catalog items: "), F.col("_alias")))
-    return ids.select("_alias", F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
+    clash = F.raise_error(F.concat("source_pos", F.lit(" alias names two catalog items: "), "source_item_name"))
+    lookup = ids.select("source_pos", "source_item_name", F.when(F.col("_low") == F.col("_high"), F.col("_low")).otherwise(
         F.when(F.col("_low").isNotNull(), clash)).alias("master_item_id"))
+    return lines.join(lookup, ["source_pos", "source_item_name"], how)
 
 
-def normalize_feed(raw: DataFrame, catalog: DataFrame, vendor: str, how: str = "left") -> DataFrame:
-    """One vendor export in staged-line form.
-
-    ``how="left"`` keeps unmatched lines with a NULL ``master_item_id``;
-    ``how="inner"`` drops them. Names match exactly: case, spaces and
-    accents count.
-    """
+def _typed_lines(raw: DataFrame, vendor: str) -> DataFrame:
+    """One vendor's lines with staged names and types, the payment method as stored."""
     spec = VENDOR_SPECS[vendor]
-    lines = raw.select(
+    return raw.select(
         "transaction_id",
         F.lit(vendor).alias("source_pos"),
         F.col("location_id").cast("bigint").alias("location_id"),
@@ -91,16 +83,30 @@ def normalize_feed(raw: DataFrame, catalog: DataFrame, vendor: str, how: str = "
         F.col("quantity").cast("int").alias("quantity"),
         spec.amount().alias("amount"),
         spec.transaction_ts().alias("transaction_ts"),
-        F.col("payment_method").alias("_raw_payment"),
+        "payment_method",
     )
-    joined = lines.join(_lookup(catalog, vendor), lines.source_item_name == F.col("_alias"), how)
-    return joined.select(
+
+
+def stage_transactions(feeds: Mapping[str, DataFrame], catalog: DataFrame, how: str = "left") -> DataFrame:
+    """The staging table: every line of every feed, typed, with its catalog id.
+
+    ``how="left"`` keeps unmatched lines with a NULL ``master_item_id``;
+    ``how="inner"`` drops them. Lines are not shuffled: the feeds are read one
+    after another and joined to one broadcast lookup.
+    """
+    lines = union_feeds(*(_typed_lines(raw, vendor) for vendor, raw in feeds.items()))
+    return _with_items(lines, catalog, feeds, how).select(
         "transaction_id", "source_pos", "location_id", "source_item_name", "master_item_id",
         "quantity", "amount", "transaction_ts",
-        clean_payment_method("_raw_payment").alias("payment_method"),
+        clean_payment_method("payment_method").alias("payment_method"),
     )
 
 
+def normalize_feed(raw: DataFrame, catalog: DataFrame, vendor: str, how: str = "left") -> DataFrame:
+    """One vendor export in staged-line form."""
+    return stage_transactions({vendor: raw}, catalog, how)
+
+
 def normalize_clover(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clover: cents to dollars, split UTC date and time joined."""
     return normalize_feed(raw, catalog, "clover")
@@ -121,15 +127,6 @@ def union_feeds(*dfs: DataFrame) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def stage_transactions(feeds: Mapping[str, DataFrame], catalog: DataFrame) -> DataFrame:
-    """The staging table: every line of every feed, typed, with its catalog id.
-
-    Map-only: each feed is scanned, joined to a broadcast lookup and
-    projected, and the three branches are concatenated.
-    """
-    return union_feeds(*(normalize_feed(df, catalog, v) for v, df in feeds.items()))
-
-
 def fact_sales(staged: DataFrame) -> DataFrame:
     """Staged lines whose item matched the catalog, without the source name.
 
@@ -145,22 +142,8 @@ def basket_lines(feeds: Mapping[str, DataFrame], catalog: DataFrame) -> DataFram
     Unlike staging, the payment method is not cleaned, so ``' card'`` and
     ``'card'`` stay different and split baskets exactly as the export does.
     """
-    parts = []
-    for vendor, raw in feeds.items():
-        spec = VENDOR_SPECS[vendor]
-        lines = raw.select(
-            F.col("transaction_id").alias("line_id"),
-            F.lit(vendor).alias("source_pos"),
-            F.col("location_id").cast("bigint").alias("location_id"),
-            F.col("item_name"),
-            F.col("quantity").cast("int").alias("quantity"),
-            spec.amount().cast("decimal(12,2)").alias("amount_usd"),
-            spec.transaction_ts().alias("transaction_ts"),
-            F.col("payment_method"),
-        )
-        joined = lines.join(_lookup(catalog, vendor), lines.item_name == F.col("_alias"), "inner")
-        parts.append(joined.select(
-            "line_id", "source_pos", "location_id", "master_item_id", "quantity",
-            "amount_usd", "transaction_ts", "payment_method",
-        ))
-    return union_feeds(*parts)
+    lines = union_feeds(*(_typed_lines(raw, vendor) for vendor, raw in feeds.items()))
+    return _with_items(lines, catalog, feeds, "inner").select(
+        F.col("transaction_id").alias("line_id"), "source_pos", "location_id", "master_item_id", "quantity",
+        F.col("amount").cast("decimal(12,2)").alias("amount_usd"), "transaction_ts", "payment_method",
+    )
