@@ -26,7 +26,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="possum-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="possum-ckpt-"))
     configure(session)
     yield session
 
