@@ -106,6 +106,8 @@ STAGED_COLUMNS = [
     "master_item_id", "quantity", "amount", "transaction_ts", "payment_method",
 ]
 FACT_COLUMNS = [c for c in STAGED_COLUMNS if c != "source_item_name"]
+#: Stored lines are sorted by time; ids settle ties.
+LINE_ORDER = ["transaction_ts", "transaction_id"]
 DAILY_MENU_COLUMNS = [
     "sales_date", "location_id", "location_name", "metro", "master_item_id",
     "menu_category", "base_price_usd", "line_items", "approx_orders", "units_sold",

@@ -48,6 +48,23 @@ def test_a_commit_cut_off_half_way_changes_nothing(spark, scratch):
     assert house.read("t").count() == 3
 
 
+@pytest.mark.parametrize("partition_by", [[], ["day"]])
+def test_files_of_a_sorted_table_cover_separate_ranges(spark, scratch, partition_by):
+    """A filter on the leading column then needs few of the files. Half of the rows share one day."""
+    rows = spark.range(20000).select((F.hash("id") % 1000).alias("at"), F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 7).alias("day"))
+    house = Warehouse(spark, scratch)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        path, count = house.write_counted("t", rows, "one", partition_by=partition_by, sort_by=["at"])
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert count == 20000
+    file = F.col("_metadata.file_path").alias("file")
+    key = F.struct(*partition_by, "at")
+    ranges = sorted(tuple(r)[1:] for r in spark.read.parquet(path).select(file, key.alias("key")).groupBy("file").agg(F.min("key"), F.max("key")).collect())
+    assert len(ranges) >= 8 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_an_alias_of_two_items_stops_the_job(spark, sf_small):
     items = spark.read.parquet(os.path.join(sf_small, "master_items.parquet"))
     twice = items.unionByName(items.limit(1).withColumn("master_item_id", F.lit("RL-twice")))
