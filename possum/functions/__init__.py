@@ -10,6 +10,7 @@ from possum.functions.columns import (
     format_seconds,
     item_pairs,
     minus_interval,
+    offset_minutes,
     parse_offset_timestamp,
     round_money,
     sales_date,

@@ -37,17 +37,22 @@ def parse_offset_timestamp(text: Column | str) -> Column:
     ``2026-04-01 23:30:00-05:00`` and ``2026-04-01T23:30:00.000-05:00`` both
     give ``2026-04-02 04:30:00``. Casting to ``timestamp_ntz`` keeps the wall
     clock and drops the offset, which is then subtracted explicitly, so the
-    result does not depend on the session time zone. The offset is read by
-    position (a trailing ``+hh:mm`` or ``-hh:mm``), which avoids a regular
-    expression per row; text without such a suffix is taken as UTC.
+    result does not depend on the session time zone.
+    """
+    return F.timestamp_add("MINUTE", -offset_minutes(text), _col(text).cast("timestamp_ntz"))
+
+
+def offset_minutes(text: Column | str) -> Column:
+    """The UTC offset written at the end of a time, in minutes: ``-04:00`` is -240.
+
+    It is read by position (a trailing ``+hh:mm`` or ``-hh:mm``), which avoids a
+    regular expression per row; text without such a suffix is taken as UTC.
     """
     s = _col(text)
-    local = s.cast("timestamp_ntz")
     sign = F.substring(s, -6, 1)
     has_offset = sign.isin("+", "-") & (F.substring(s, -3, 1) == ":")
     minutes = F.substring(s, -5, 2).cast("int") * 60 + F.substring(s, -2, 2).cast("int")
-    offset_minutes = F.when(has_offset, F.when(sign == "-", -minutes).otherwise(minutes)).otherwise(F.lit(0))
-    return F.timestamp_add("MINUTE", -offset_minutes, local)
+    return F.when(has_offset, F.when(sign == "-", -minutes).otherwise(minutes)).otherwise(F.lit(0))
 
 
 def blank_to_null(text: Column | str) -> Column:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from possum import schemas
-from possum.functions import cents_to_amount, clean_payment_method, combine_date_time, parse_offset_timestamp
+from possum.functions import cents_to_amount, clean_payment_method, combine_date_time, offset_minutes, parse_offset_timestamp
 
 
 @dataclass(frozen=True)
@@ -29,6 +29,7 @@ class VendorSpec:
     alias_column: str
     amount: Callable[[], Column]
     transaction_ts: Callable[[], Column]
+    utc_offset: Callable[[], Column] = lambda: F.lit(None)
 
 
 VENDOR_SPECS: dict[str, VendorSpec] = {
@@ -46,6 +47,7 @@ VENDOR_SPECS: dict[str, VendorSpec] = {
         "toast", "toast_name",
         amount=lambda: F.col("amount").cast("decimal(10,2)"),
         transaction_ts=lambda: parse_offset_timestamp("transaction_ts"),
+        utc_offset=lambda: offset_minutes("transaction_ts"),
     ),
 }
 
@@ -84,21 +86,23 @@ def _typed_lines(raw: DataFrame, vendor: str) -> DataFrame:
         spec.amount().alias("amount"),
         spec.transaction_ts().alias("transaction_ts"),
         "payment_method",
+        spec.utc_offset().cast("int").alias("utc_offset_minutes"),
     )
 
 
-def stage_transactions(feeds: Mapping[str, DataFrame], catalog: DataFrame, how: str = "left") -> DataFrame:
+def stage_transactions(feeds: Mapping[str, DataFrame], catalog: DataFrame, how: str = "left", *extra: str) -> DataFrame:
     """The staging table: every line of every feed, typed, with its catalog id.
 
     ``how="left"`` keeps unmatched lines with a NULL ``master_item_id``;
-    ``how="inner"`` drops them. Lines are not shuffled: the feeds are read one
+    ``how="inner"`` drops them. ``extra`` names further columns to keep, such as
+    ``utc_offset_minutes``, the offset that a line was written with. Lines are not shuffled: the feeds are read one
     after another and joined to one broadcast lookup.
     """
     lines = union_feeds(*(_typed_lines(raw, vendor) for vendor, raw in feeds.items()))
     return _with_items(lines, catalog, feeds, how).select(
         "transaction_id", "source_pos", "location_id", "source_item_name", "master_item_id",
         "quantity", "amount", "transaction_ts",
-        clean_payment_method("payment_method").alias("payment_method"),
+        clean_payment_method("payment_method").alias("payment_method"), *extra,
     )
 
 

@@ -1,9 +1,7 @@
 """The whole basket job: lines, baskets, pair counts and their exports.
 
-Baskets are computed once and written below the output folder, so the pair
-counts, the summary and the export all read the stored baskets instead of
-recomputing the grouping (and an executor lost late in the job only costs
-the work after that write).
+One pass over the baskets counts pairs and baskets. These counts are written
+below the output folder, and both exports read them.
 """
 
 from __future__ import annotations
@@ -45,15 +43,12 @@ def run_basket_job(spark: SparkSession, data_dir: str, out_dir: str, fmt: str =
     tables = _inputs(spark, data_dir, fmt)
     out = f"{out_dir.rstrip('/')}/run={new_run_id()}"
     lines = feeds.basket_lines({v: tables[n] for v, n in schemas.FEED_TABLES.items()}, tables["master_items"])
-    baskets.build_baskets(lines).write.mode("errorifexists").parquet(f"{out}/baskets")
-    stored = spark.read.parquet(f"{out}/baskets")
-    pairs = baskets.basket_pair_counts(stored)
-    pairs.write.mode("errorifexists").parquet(f"{out}/pairs")
-    stored_pairs = spark.read.parquet(f"{out}/pairs")
-    csv = export_csv(stored_pairs, f"{out}/basket_pair_counts.csv",
+    baskets.basket_tallies(baskets.build_baskets(lines)).write.mode("errorifexists").parquet(f"{out}/tallies")
+    tallies = spark.read.parquet(f"{out}/tallies")
+    csv = export_csv(tallies.where("item_b is not null").drop("shared"), f"{out}/basket_pair_counts.csv",
                      [F.desc("basket_count"), F.asc("item_a"), F.asc("item_b")])
-    summary = export_json_summary(baskets.basket_summary(stored, stored_pairs), f"{out}/basket_summary.json")
-    return {"pairs": csv, "summary": summary, "baskets": f"{out}/baskets"}
+    summary = export_json_summary(baskets.basket_summary(tallies), f"{out}/basket_summary.json")
+    return {"pairs": csv, "summary": summary}
 
 
 def exported_pair_counts(spark: SparkSession, path: str) -> DataFrame:

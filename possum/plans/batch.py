@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from possum.operators import baskets, feeds, marts, revenue
-from possum.session import checkpointed
+from possum.operators import baskets, feeds, local_time, marts, revenue
+from possum.session import stored
 from possum.sources.tables import read_feeds, read_table
 
 
@@ -24,6 +24,15 @@ def fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.fact_sales(staged_lines(spark, data_dir))
 
 
+def localize_sales_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact lines with their store's UTC offset and local time."""
+    staged = feeds.stage_transactions(read_feeds(spark, data_dir), read_table(spark, data_dir, "master_items"), "left", "utc_offset_minutes")
+    locations = read_table(spark, data_dir, "locations")
+    clocks = stored(local_time.metro_clocks(staged.where("source_pos = 'toast'"), locations), "metro_clocks")
+    lines = staged.where("master_item_id is not null").drop("source_item_name")
+    return local_time.localize(lines, locations, clocks)
+
+
 def _vendor_lines(spark: SparkSession, data_dir: str, vendor: str) -> DataFrame:
     raw = read_table(spark, data_dir, f"{vendor}_transactions")
     return feeds.normalize_feed(raw, read_table(spark, data_dir, "master_items"), vendor)
@@ -118,14 +127,9 @@ def basket_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_pair_counts(build_baskets(spark, data_dir))
 
 
-def _basket_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each basket's item array, materialized once for results that read it several times."""
-    return checkpointed(build_baskets(spark, data_dir).select("items"))
-
-
 def basket_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total baskets, eligible baskets and distinct pairs, as one row."""
-    return baskets.basket_summary(_basket_items(spark, data_dir))
+    return baskets.basket_summary(baskets.basket_tallies(build_baskets(spark, data_dir)))
 
 
 def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,4 +139,4 @@ def top_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_association_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Support, confidence and lift of every co-purchased pair."""
-    return baskets.pair_association_metrics(_basket_items(spark, data_dir))
+    return baskets.pair_association_metrics(stored(baskets.basket_tallies(build_baskets(spark, data_dir)), "basket_tallies"))

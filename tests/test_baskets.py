@@ -61,9 +61,9 @@ def test_repeated_items_and_untrimmed_payment_split_baskets(spark):
     assert b.count() == 4
     pairs = baskets.basket_pair_counts(b)
     assert [(r.item_a, r.item_b, r.basket_count) for r in pairs.collect()] == [("A", "B", 1)]
-    s = baskets.basket_summary(b, pairs).collect()[0]
+    s = baskets.basket_summary(baskets.basket_tallies(b)).collect()[0]
     assert (s.total_baskets, s.eligible_baskets, s.distinct_item_pairs) == (4, 1, 1)
-    assert baskets.basket_summary(b.select("items")).collect()[0] == s
+    assert baskets.basket_summary(baskets.basket_tallies(b.limit(0))).collect()[0] == (0, 0, 0)
 
 
 def test_top_pairs_ties_break_on_item_ids(spark):
