@@ -2,8 +2,11 @@
 
 The values that the patterns catch are labelled credentials. From them one
 probabilistic automaton is inferred for each kind: their prefix tree is built
-and states whose continuations are statistically alike are merged. Every other
-long run of credential characters is then scored by how likely its format is.
+and states whose continuations are statistically alike are merged. Every run of
+credential characters is then scored by how likely its format is, if it is as long
+as the shortest credential. Only plain words and numbers, alone or joined as in a
+date or a file name, are left out: by its format, no automaton can tell a key of
+letters from a word.
 """
 
 from __future__ import annotations
@@ -25,7 +28,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{20,}")
+#: Words (camel case included) and numbers, joined by separators.
+PLAIN = re.compile(r"(?:(?:[a-z]?(?:[A-Z]?+[a-z]{2,}+)++|[A-Za-z]|[A-Z]++|[0-9]++)(?:[+/_.=-]++|$)|^[+/_.=-]++)++")
+#: Formats whose verdict a task remembers at a time.
+REMEMBERED = 100_000
 
 SPANS_TYPE = "array<struct<kind:string,start:bigint,end:bigint>>"
 REDACTED = "[secret]"
@@ -55,7 +61,7 @@ class FormatAutomaton:
 
     ``confidence`` is the error probability of the Hoeffding bound by which two
     states count as different. ``least`` is the score that all but a hundredth
-    of the examples reach.
+    of the examples reach, ``shortest`` the length of the shortest one.
     """
 
     def __init__(self, examples: list[str], confidence: float = 0.05):
@@ -69,6 +75,7 @@ class FormatAutomaton:
         self._merge_states()
         scores = sorted(self.score(x) for x in examples)
         self.least = scores[len(scores) // 100] if scores else math.inf
+        self.shortest = min(map(len, examples), default=0)
 
     def _add(self, example: str) -> None:
         state = 0
@@ -131,7 +138,10 @@ class FormatAutomaton:
 
     def score(self, value: str) -> float:
         """Mean log probability of a symbol of the value's format, its end included."""
-        state, total, format_ = 0, 0.0, symbols(value)
+        return self.format_score(symbols(value))
+
+    def format_score(self, format_: str) -> float:
+        state, total = 0, 0.0
         for symbol in format_:
             if symbol not in self.next[state]:
                 return -math.inf
@@ -164,18 +174,30 @@ def labelled_credentials(docs: DataFrame, text: str, per_kind: int, longest: int
 def find_secrets(text: Column, automata: dict[str, FormatAutomaton]) -> Column:
     """Spans of secrets in each text by start, then kind: code points, end exclusive.
 
-    Null and empty texts have none. A run that touches a pattern's span is not scored.
+    Null and empty texts have none. A run inside a pattern's span adds nothing to it and is not scored.
     """
+    shortest = min((a.shortest for a in automata.values()), default=0)
+    candidate = re.compile(r"[A-Za-z0-9+/_.=-]{%d,}" % shortest)
+    verdicts: dict[str, bool] = {}
+
+    def likely(value: str) -> bool:
+        format_ = symbols(value)
+        if format_ not in verdicts:
+            if len(verdicts) >= REMEMBERED:
+                verdicts.clear()
+            verdicts[format_] = any(a.format_score(format_) >= a.least for a in automata.values())
+        return verdicts[format_]
 
     def spans(whole: str) -> list[dict]:
-        found = pattern_spans(whole)
-        taken = [(start, end) for start, _, end, _ in found]
-        for m in CANDIDATE.finditer(whole):
-            if any(start < m.end() and m.start() < end for start, end in taken):
-                continue
-            if any(c.isdigit() for c in m[0]) and any(a.score(m[0]) >= a.least for a in automata.values()):
-                found.append((m.start(), 3, m.end(), m[0]))
-        return [{"kind": KINDS[k], "start": start, "end": end} for start, k, end, _ in sorted(found)]
+        found = sorted(pattern_spans(whole))
+        learned, passed, reach = [], 0, 0  # patterns that start up to here, and how far they reach
+        for m in candidate.finditer(whole) if automata else ():
+            while passed < len(found) and found[passed][0] <= m.start():
+                reach = max(reach, found[passed][2])
+                passed += 1
+            if reach < m.end() and not PLAIN.fullmatch(m[0]) and likely(m[0]):
+                learned.append((m.start(), 3, m.end(), m[0]))
+        return [{"kind": KINDS[k], "start": start, "end": end} for start, k, end, _ in sorted(found + learned)]
 
     @F.arrow_udf(SPANS_TYPE)
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -197,13 +219,18 @@ def spans_text(spans: Column) -> Column:
 
 
 def redact(text: Column, spans: Column) -> Column:
-    """The text with ``[secret]`` in place of each run of overlapping spans."""
-    start = F.struct(F.lit("").alias("kept"), F.lit(0).cast("bigint").alias("at"))
+    """The text with ``[secret]`` in place of each run of overlapping spans, which come sorted by start."""
+
+    def masked(whole: str, found: list[dict]) -> str:
+        kept, at = [], 0
+        for span in found:
+            if span["start"] >= at:
+                kept += [whole[at:span["start"]], REDACTED]
+            at = max(at, span["end"])
+        return "".join(kept) + whole[at:]
 
-    def step(done: Column, span: Column) -> Column:
-        gap = F.substring(text, (done["at"] + 1).cast("int"), (span["start"] - done["at"]).cast("int"))
-        kept = F.when(span["start"] >= done["at"], F.concat(done["kept"], gap, F.lit(REDACTED))).otherwise(done["kept"])
-        return F.struct(kept.alias("kept"), F.greatest(done["at"], span["end"]).alias("at"))
+    @F.arrow_udf("string")
+    def mask(texts: pa.Array, found: pa.Array) -> pa.Array:
+        return pa.array((masked(x.as_py(), y.as_py()) if x.is_valid and y.is_valid else x.as_py() for x, y in zip(texts, found)), pa.string())
 
-    rest = lambda done: F.concat(done["kept"], F.substring(text, (done["at"] + 1).cast("int"), F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(spans, start, step, rest)).otherwise(text)
+    return F.when(F.size(spans) > 0, mask(text, spans)).otherwise(text)
