@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from possum.session import run_dir, stored
 from possum.sources import fs
 from possum.sources.tables import read_table, table_path
+from possum.streaming.corrections import CorrectionStream
 from possum.streaming.job import EventStream
 from possum.streaming import routing
 
@@ -102,13 +103,13 @@ def event_file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.event_file_row_counts(_events(spark, data_dir))
 
 
-def event_stream(spark: SparkSession, data_dir: str) -> EventStream:
+def event_stream(spark: SparkSession, data_dir: str, kind: type[EventStream] = EventStream) -> EventStream:
     """The stream over the event table: a folder of Parquet files is streamed
     file by file; a single Parquet file is picked out of its folder by name."""
     path = table_path(data_dir, "pos_events")
     if fs.is_dir(spark, path):
-        return EventStream(spark, path, run_dir(spark, "event_stream"), glob="*.parquet")
-    return EventStream(spark, data_dir, run_dir(spark, "event_stream"), glob="pos_events.parquet")
+        return kind(spark, path, run_dir(spark, "event_stream"), glob="*.parquet")
+    return kind(spark, data_dir, run_dir(spark, "event_stream"), glob="pos_events.parquet")
 
 
 def sales_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +117,11 @@ def sales_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_stream(spark, data_dir).run().accepted()
 
 
+def book_event_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the correction stream over the event table; return the adjustments it booked."""
+    return event_stream(spark, data_dir, CorrectionStream).run().corrections()
+
+
 def stream_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stream, then discard its state and reprocess every file; return the replay's summary."""
     return event_stream(spark, data_dir).run().replay().summary()

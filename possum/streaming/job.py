@@ -232,9 +232,9 @@ class EventStream:
 
     def replay(self) -> "EventStream":
         """Discard state and outputs by starting a new generation, and process every file again."""
-        fresh = EventStream(self.spark, self.source_dir, self.root, file_format=self.file_format,
-                            glob=self.glob, lateness_minutes=self.lateness, generation=new_run_id(),
-                            max_files_per_trigger=self.max_files_per_trigger)
+        fresh = type(self)(self.spark, self.source_dir, self.root, file_format=self.file_format,
+                           glob=self.glob, lateness_minutes=self.lateness, generation=new_run_id(),
+                           max_files_per_trigger=self.max_files_per_trigger)
         return fresh.run()
 
 
