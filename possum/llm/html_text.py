@@ -82,7 +82,7 @@ def parse(html: str) -> tuple[list[Block], list[tuple[int, str]]]:
             blocks[at].own += len(text)
             blocks[at].pieces += 1
 
-    html = HIDDEN.sub(" ", html)
+    html = HIDDEN.sub(lambda m: "" if m[0].startswith("<!--") else " ", html)  # a comment may stand inside a word
     end = 0
     for tag in TAG.finditer(html):
         piece = html[end : tag.start()]
