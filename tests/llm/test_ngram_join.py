@@ -71,6 +71,20 @@ def test_equal_sets_are_compared_once(spark, monkeypatch):
     assert met == [2]
 
 
+def test_long_texts_that_share_a_line_do_not_meet(spark, monkeypatch):
+    """Each line stands in two texts and ties all of them into one family. Only the two near copies are compared."""
+    met = []
+    monkeypatch.setattr(ngram_join, "PART_SHINGLES", 20_000)
+    monkeypatch.setattr(ngram_join, "verified_links", lambda members, *a, f=ngram_join.verified_links: met.append(members.count()) or f(members, *a))
+    draw = random.Random(4)
+    some = lambda n, letters: " ".join("".join(draw.choices("abcdefg", k=letters)) for _ in range(n))
+    lines = [some(12, 15) for _ in range(61)]
+    texts = [f"{lines[i]} {some(900, 8)} {lines[i + 1]}" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate([*texts, texts[0] + " more"])), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.component_id for r in similar_groups(docs).collect()} == {i: i % 60 for i in range(61)}
+    assert met == [2]
+
+
 def test_parts_follow_the_number_of_texts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "PART_SHINGLES", 10_000)
     sets = spark.createDataFrame([(i, 1, [7]) for i in range(1000)], "id long, n_shingles long, keys array<long>")
