@@ -27,6 +27,8 @@ MARK = 40
 RUN_BYTES = 2_000_000
 #: Size of the filter of repeated marks. A full filter lets more suffixes pass, and results stay the same.
 FILTER_BITS = 1 << 27
+#: Size of the bitmaps that Spark builds.
+BLOCK_BYTES = 4096
 
 
 def marks(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -55,8 +57,11 @@ def marks(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return least[at], place[at], starts[at], starts[last]
 
 
-def repeated_marks(docs: DataFrame, text: str, length: int) -> np.ndarray:
-    """A bit for each hash value, set if a mark with that value may repeat."""
+def repeated_mark_blocks(docs: DataFrame, text: str, length: int) -> DataFrame:
+    """``block``, counted from 1, and ``bits``: a bit for each hash value, set if a mark with that value may repeat.
+
+    A block has 4,096 bytes, so all of them together never take more than the filter, however many marks repeat.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -64,12 +69,17 @@ def repeated_marks(docs: DataFrame, text: str, length: int) -> np.ndarray:
                 yield pa.RecordBatch.from_arrays([pa.array(marks(Texts.of(run), length)[0].view(np.int64))], ["mark"])
 
     repeated = docs.select(text).mapInArrow(find, "mark long").groupBy("mark").count().where("count > 1")
-    bit = F.col("mark").bitwiseAND(F.lit(FILTER_BITS - 1))
-    byte = repeated.select((bit / 8).cast("int").alias("byte"), F.expr("shiftleft(1, cast(mark & 7 as int))").alias("bit"))
-    rows = byte.groupBy("byte").agg(F.bit_or("bit").alias("bits")).toPandas()
-    bits = np.zeros(FILTER_BITS // 8, np.uint8)
-    bits[rows["byte"].to_numpy(np.int64)] = rows["bits"].to_numpy(np.int64)
-    return bits
+    value = F.col("mark").bitwiseAND(F.lit(FILTER_BITS - 1)) + 1
+    placed = repeated.select(F.bitmap_bucket_number(value).alias("block"), F.bitmap_bit_position(value).alias("position"))
+    return placed.groupBy("block").agg(F.bitmap_construct_agg("position").alias("bits"))
+
+
+def repeated_marks(docs: DataFrame, text: str, length: int) -> np.ndarray:
+    """The filter of repeated marks as one array of bytes."""
+    found = np.zeros((-(-FILTER_BITS // (8 * BLOCK_BYTES)), BLOCK_BYTES), np.uint8)
+    for row in repeated_mark_blocks(docs, text, length).collect():
+        found[row.block - 1] = np.frombuffer(row.bits, np.uint8)
+    return found.ravel()
 
 
 def repeated_spans(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 200) -> DataFrame:

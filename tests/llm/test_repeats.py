@@ -39,3 +39,12 @@ def test_equals_all_strings(spark, monkeypatch, length, bits):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_repeated_marks_reach_the_driver_in_few_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "FILTER_BITS", 1 << 16)
+    draw = random.Random(2)
+    text = "".join(draw.choices("abcdefgh", k=300_000))
+    docs = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    blocks = repeats.repeated_mark_blocks(docs, "text", 200).collect()
+    assert sorted((r.block, len(r.bits)) for r in blocks) == [(1, 4096), (2, 4096)]
