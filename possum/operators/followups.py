@@ -35,20 +35,35 @@ def _comparable(name: Column) -> Column:
     return F.lower(F.regexp_replace(name, r"(?U)^\s+|\s+$", ""))
 
 
-def suggest_item_matches(unmatched: DataFrame, catalog: DataFrame) -> DataFrame:
+#: The alias with the fewest edits so far, kept with all others that take as many. A comparison ends where it takes more.
+NEAREST_ALIASES = """aggregate(_aliases, named_struct('edits', {most}, 'items', cast(array() as array<string>)), (best, a) ->
+  if(coalesce(levenshtein(_name, a.name, best.edits), -1) < 0, best, named_struct(
+    'edits', levenshtein(_name, a.name),
+    'items', if(size(best.items) > 0 and levenshtein(_name, a.name) = best.edits, array_append(best.items, a.item), array(a.item)))))"""
+
+
+def suggest_item_matches(unmatched: DataFrame, catalog: DataFrame, most_edits: int | None = None) -> DataFrame:
     """The catalog items whose alias takes the fewest edits to become each unmatched name.
 
-    The aliases form one array, as the catalog does not grow with sales; every
-    name is compared with all of them where it is.
+    A join finds the names that equal an alias but for case and outer spaces. Only the others are
+    compared with all aliases, which form one array, by as many tasks as a shuffle has partitions.
+    With ``most_edits``, names that are further from every alias have no row; with 0, the join is all it takes.
     """
-    alias = F.struct(_comparable(F.col("source_item_name")).alias("name"), F.col("master_item_id").alias("item"))
-    aliases = item_alias_map(catalog).agg(F.array_distinct(F.collect_list(alias))).scalar()
-    compared = unmatched.withColumns({"_name": _comparable(F.col("source_item_name")), "_aliases": aliases}).withColumn(
-        "_found", F.transform("_aliases", lambda a: F.struct(F.levenshtein(F.col("_name"), a["name"]).alias("edits"), a["item"].alias("item")))
-    )
-    nearest = compared.withColumn("distance", F.array_min("_found")["edits"])
-    items = F.transform(F.filter("_found", lambda x: x["edits"] == F.col("distance")), lambda x: x["item"])
-    return nearest.select("source_pos", "source_item_name", "distance", F.array_sort(F.array_distinct(items)).alias("suggested_items"), "lines", "amount")
+    alias = item_alias_map(catalog).select(_comparable(F.col("source_item_name")).alias("name"), F.col("master_item_id").alias("item"))
+    same = alias.groupBy(F.col("name").alias("_name")).agg(F.collect_set("item").alias("_same"))
+    named = unmatched.withColumn("_name", _comparable(F.col("source_item_name")))
+    columns = lambda distance, items: ["source_pos", "source_item_name", distance.alias("distance"), F.array_sort(F.array_distinct(items)).alias("suggested_items"), "lines", "amount"]
+    if most_edits == 0:
+        return named.join(same, "_name").select(*columns(F.lit(0), F.col("_same")))
+    n_tasks = int(unmatched.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = named.join(same, "_name", "left").repartition(n_tasks, "source_item_name", "source_pos")
+    aliases = alias.where("name is not null").agg(F.collect_set(F.struct("name", "item"))).scalar()
+    most = 2**31 - 1 if most_edits is None else most_edits
+    equal = F.struct(F.lit(0).alias("edits"), F.col("_same").alias("items"))
+    found = spread.withColumn("_aliases", aliases).withColumn("_found", F.when(F.col("_same").isNotNull(), equal).otherwise(F.expr(NEAREST_ALIASES.format(most=most))))
+    if most_edits is not None:
+        found = found.where("size(_found.items) > 0")
+    return found.select(*columns(F.when(F.size("_found.items") > 0, F.col("_found.edits")), F.col("_found.items")))
 
 
 STORE_REPORTING_GAPS_SQL = "WITH " + STAGED_CTE + """,

@@ -100,3 +100,10 @@ def test_suggestions_without_a_catalog(spark, sf_small):
     catalog = read_table(spark, sf_small, "master_items").limit(0)
     row = followups.suggest_item_matches(checks.unmatched_item_lines(spark, sf_small).limit(1), catalog).first()
     assert row.distance is None and row.suggested_items == []
+
+
+@pytest.mark.parametrize("most", [0, 2])
+def test_suggestions_within_some_edits(spark, sf_mid, most):
+    lines, catalog = checks.unmatched_item_lines(spark, sf_mid), read_table(spark, sf_mid, "master_items")
+    some = sorted(followups.suggest_item_matches(lines, catalog, most_edits=most).collect())
+    assert some == sorted(followups.suggest_item_matches(lines, catalog).where(f"distance <= {most}").collect()) != []
