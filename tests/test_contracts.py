@@ -125,3 +125,10 @@ def test_key_checks_count_null_groups_as_asked(spark):
     assert (g.rows, g.groups) == (5, 3)
     p = contracts.key_profile(df, ["k"], ["k", "v"], any_null_columns=["k"]).collect()[0]
     assert (p.rows, p.groups, p.repeated, p.repeated_non_null, p.k, p.v, p.any_null) == (5, 3, 2, 1, 2, 0, 2)
+
+
+def test_repeated_keys(spark):
+    rows = spark.createDataFrame([("a", None), (None, "a"), ("b", "c"), ("b", "d")], "x string, y string")
+    assert contracts.repeated_keys(rows, ["x", "y"]) == 0
+    assert contracts.repeated_keys(rows.unionAll(rows.limit(3)), ["x", "y"]) == 3
+    assert contracts.repeated_keys(rows.limit(0), ["x"]) == 0
