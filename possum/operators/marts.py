@@ -25,21 +25,25 @@ def daily_menu_sales(fact: DataFrame, locations: DataFrame, catalog: DataFrame)
     """Per (sales_date, location_id, master_item_id): lines, orders, units and sales.
 
     Groups of stores missing from ``locations`` (or items missing from the
-    catalog) are dropped by the inner joins after aggregation. The two exact
-    distinct counts share one ``Expand``; its vendor half shrinks to at most
-    three rows per group in the partial aggregate before any shuffle, and all
-    buffers are fixed-width, so the aggregate stays hash-based (an object
-    buffer such as ``collect_set`` would fall back to sort-based aggregation
-    once a task holds many groups).
+    catalog) are dropped by the inner joins after aggregation. Few lines share
+    a store, day and item, so counting them before a shuffle would save little.
+    Each line moves once instead, into the range of its group; both exact distinct
+    counts are then taken in place, and the rows come in the order in which the
+    table is stored.
     """
+    key = ["sales_date", "location_id", "master_item_id"]
+    lines = fact.select(sales_date("transaction_ts").alias("sales_date"), *key[1:], "transaction_ts", "quantity", "amount", "source_pos")
+    of_vendor = F.row_number().over(Window.partitionBy(*key, "source_pos").orderBy("transaction_ts"))
     daily = (
-        fact.groupBy(sales_date("transaction_ts").alias("sales_date"), "location_id", "master_item_id")
+        lines.repartitionByRange(*key)
+        .withColumn("_new_vendor", (of_vendor == 1) & F.col("source_pos").isNotNull())
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("line_items"),
             F.countDistinct("transaction_ts").alias("approx_orders"),
             F.sum("quantity").cast("bigint").alias("units_sold"),
             F.sum("amount").cast("decimal(12,2)").alias("gross_sales"),
-            F.countDistinct("source_pos").alias("source_system_count"),
+            F.count_if("_new_vendor").alias("source_system_count"),
         )
     )
     stores = locations.select("location_id", "location_name", "metro")

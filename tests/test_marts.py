@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from possum import schemas
 from possum.operators import marts, staging_sql
 from possum.plans import batch
 from tests.oracle import assert_matches_sql
@@ -33,3 +34,9 @@ def test_query_matches_reference_sql(spark, sf_small, query, sql):
 @pytest.mark.parametrize("query,sql", CASES[:2] + CASES[6:8], ids=[c[0].__name__ for c in CASES[:2] + CASES[6:8]])
 def test_query_matches_reference_sql_on_odd_rows(spark, sf_odd, query, sql):
     assert_matches_sql(query(spark, sf_odd), sf_odd, sql)
+
+
+def test_ordered_daily_menu_sales_move_each_line_once(spark, sf_small, capsys):
+    batch.daily_menu_sales(spark, sf_small).orderBy(*schemas.DAILY_MENU_KEY).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange rangepartitioning") == 1 and "Expand" not in plan
