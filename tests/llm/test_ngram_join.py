@@ -125,3 +125,20 @@ def test_ties_connect_a_shingle_across_tasks(spark):
     keys = spark.createDataFrame(rows, "shingle long, n_shingles long, id long")
     groups = {r.id: r.component for r in connected_components(shared_key_ties(keys, 90)).collect()}
     assert groups == {i: 1 for i in range(1, 3000)} | {6010: 6010, 6011: 6010, 6014: 6014, 6015: 6014}
+
+
+def test_frequent_keys_are_counted_as_they_are_tied(spark):
+    """Key 7 ties 3,000 texts in several tasks, key 8 ten, key 9 too few; key 5 stands in another family."""
+    rows = [(7, 10, i) for i in range(3000)] + [(8, 10, i) for i in range(10)] + [(9, 10, i) for i in range(5)] + [(5, 10, 5000 + i) for i in range(20)]
+    keys = spark.createDataFrame(rows, "shingle long, n_shingles long, id long").repartition(5)
+    _, counts = ngram_join.ties_and_counts(keys, 90)
+    assert {r.shingle: r.n for r in counts.groupBy("shingle").sum("n").toDF("shingle", "n").collect() if r.n >= 8} == {7: 3000, 8: 10, 5: 20}
+    assert ngram_join.frequent_keys(counts, spark.range(3000)).tolist() == [7, 8]
+
+
+def test_texts_of_given_ids_stay_where_they_are(spark):
+    texts = spark.range(20_000).selectExpr("id", "'x' AS text").repartition(3)
+    found = ngram_join.likely_among(texts, spark.range(0, 20_000, 50))
+    ids = {r.id for r in found.collect()}
+    assert ids >= set(range(0, 20_000, 50)) and len(ids) < 450 and found.columns == ["id", "text"]
+    assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
