@@ -17,12 +17,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from possum.session import stored
+from possum.session import pass_small_batches, stored
 
 LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 NO_LETTER = re.compile("[^A-Za-zÀ-ÿ]")
 #: Code points of a text that are split into words at a time, and words counted before counts are passed on.
-PART_CHARS, KNOWN_WORDS = 1 << 20, 1 << 19
+PART_CHARS, KNOWN_WORDS = 1 << 18, 1 << 17
 #: Beyond so many letters, a side of a rotation is written as its digest.
 SIDE_LETTERS = 32
 #: How a rotation comes from its word: whole, without the first of a run of equal letters, without another letter.
@@ -46,9 +46,9 @@ def word_counts(texts: DataFrame) -> DataFrame:
                     end = gap.start() if gap else len(text)
                     known.update(LETTERS.findall(text, start, end))
                     start = end
-                if len(known) > KNOWN_WORDS:
-                    yield table()
-                    known.clear()
+                    if len(known) > KNOWN_WORDS:
+                        yield table()
+                        known.clear()
         yield table()
 
     return texts.mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -117,6 +117,7 @@ def spelling_variants(texts: DataFrame, least_letters: int = 5, least_count: int
     frequent one that differs by a letter inserted, deleted or replaced, if that stands ``times``
     as often or more; else it is null. The root is where forms end, the word itself without one.
     """
+    pass_small_batches(texts.sparkSession)
     counts = word_counts(texts).where((F.length("word") >= least_letters) & (F.col("n") >= least_count))
     words = stored(counts, "words")
     found = words.join(near_words(words), "word", "left")

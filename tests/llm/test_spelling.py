@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
+
 from possum.llm import spelling
 from possum.llm.spelling import spelling_variants
 
@@ -50,3 +52,28 @@ def test_equals_all_pairs(spark, monkeypatch):
 
 def test_no_texts(spark):
     assert spelling_variants(spark.createDataFrame([], "text string")).collect() == []
+
+
+def test_few_words_are_held_at_a_time(spark, monkeypatch):
+    """One long text of different words passes its counts on before it ends. The text is made up for the test."""
+    monkeypatch.setattr(spelling, "PART_CHARS", 1000)
+    monkeypatch.setattr(spelling, "KNOWN_WORDS", 500)
+    letters = "abcdefghij"
+    text = " ".join("w" + "".join(letters[int(d)] for d in f"{i:05}") for i in range(5000))
+    tables = []
+
+    class Rows:
+        def mapInArrow(self, count, schema):
+            tables.extend(count(iter([pa.RecordBatch.from_arrays([pa.array([text])], ["text"])])))
+            return spark.createDataFrame([("w", 1)], schema)
+
+    spelling.word_counts(Rows())
+    assert sum(len(t) for t in tables) == 5000 and max(len(t) for t in tables) < 1000
+
+
+def test_texts_reach_python_in_small_batches(spark):
+    spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    texts = spark.range(0, 3000, 1, 1).selectExpr("repeat('many words ', 1000) AS text")
+    assert [(r.word, r.n) for r in spelling_variants(texts).collect()] == [("words", 3_000_000)]
+    sizes = texts.mapInArrow(lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches), "size long")
+    assert max(r.size for r in sizes.collect()) < 5_000_000
