@@ -65,6 +65,32 @@ def test_files_of_a_sorted_table_cover_separate_ranges(spark, scratch, partition
     assert len(ranges) >= 8 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
 
 
+def test_a_filtered_copy_of_a_sorted_table_is_read_once_and_not_shuffled(spark, scratch):
+    """Its small files would fit into few tasks, which would then write ranges that overlap."""
+    house, context = Warehouse(spark, scratch), spark.sparkContext
+    rows = spark.range(20000).select("id", (F.hash("id") % 1000).alias("at"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        whole = spark.read.parquet(house.write("whole", rows, "one", sort_by=["at", "id"]))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    cost = spark.conf.get("spark.sql.files.openCostInBytes")
+    some = whole.where("id % 3 > 0").withColumn("day", F.floor(F.col("at") / 900))
+    context.setJobGroup("filtered copy", "")
+    try:
+        path, count = house.write_counted("some", some, "one", partition_by=["day"], sort_by=["at", "id"], in_ranges=True)
+        status = context.statusTracker()
+        stages = [s for j in status.getJobIdsForGroup("filtered copy") for s in status.getJobInfo(j).stageIds]
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(stages) == 1 and spark.conf.get("spark.sql.files.openCostInBytes") == cost
+    copy = spark.read.parquet(path)
+    assert count == copy.count() == some.count() and copy.select(some.columns).exceptAll(some).isEmpty()
+    key = F.struct("day", "at", "id").alias("key")
+    ranges = sorted(tuple(r)[1:] for r in copy.select(F.col("_metadata.file_path").alias("file"), key).groupBy("file").agg(F.min("key"), F.max("key")).collect())
+    assert len(ranges) >= 8 and all(a[1] < b[0] for a, b in zip(ranges, ranges[1:]))
+
+
 def test_an_alias_of_two_items_stops_the_job(spark, sf_small):
     items = spark.read.parquet(os.path.join(sf_small, "master_items.parquet"))
     twice = items.unionByName(items.limit(1).withColumn("master_item_id", F.lit("RL-twice")))
