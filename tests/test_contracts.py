@@ -132,3 +132,7 @@ def test_repeated_keys(spark):
     assert contracts.repeated_keys(rows, ["x", "y"]) == 0
     assert contracts.repeated_keys(rows.unionAll(rows.limit(3)), ["x", "y"]) == 3
     assert contracts.repeated_keys(rows.limit(0), ["x"]) == 0
+    assert contracts.rows_and_repeated_keys(rows.unionAll(rows.limit(3)), ["x", "y"]) == (rows.count() + 3, 3)
+    assert contracts.rows_and_repeated_keys(rows.limit(0), ["x"]) == (0, 0)
+    nulls = rows.sparkSession.createDataFrame([(None,), (None,), ("a",)], "k string")
+    assert contracts.rows_and_repeated_keys(nulls, ["k"]) == (3, 1)
